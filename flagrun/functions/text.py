@@ -7,6 +7,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # White space at either end of a name: Unicode spaces, tabs, no-break spaces and
 # the ASCII separator controls, as Python's str.strip() removes them.
@@ -57,7 +58,7 @@ def strip_tags(c: Column) -> Column:
     return F.regexp_replace(c, r"<[^>]*>", "")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def unescape_html(texts: pd.Series) -> pd.Series:
     """Decode HTML character references (named and numeric), batch by batch."""
     return texts.map(lambda t: None if t is None else html.unescape(t))
