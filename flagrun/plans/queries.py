@@ -15,6 +15,9 @@ from flagrun.functions.metrics import custom_ratios
 from flagrun.operators import (boxscore, credits, history, incremental, matches, profiles,
                                reports, timeline)
 from flagrun.operators.possessions import POSSESSION_COLUMNS, MatchAnalysis
+from flagrun.plans import jobs
+from flagrun.session import scratch_path
+from flagrun.streaming import intake
 from flagrun.sources.tables import Tables
 
 
@@ -366,3 +369,35 @@ def unprocessed_new_matches(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.unprocessed_new_matches(select_new_matches(spark, folder),
                                                matches.eligible_matches(t.games, t.arenas),
                                                t.history_rows)
+
+
+# -- jobs that write ------------------------------------------------------------------------------
+
+def ingest_new_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental run into a fresh store: the new history run's rows."""
+    return jobs.ingest_new_matches(spark, Tables(spark, folder), scratch_path(spark, "ingest"))
+
+
+def streaming_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming ingest of the landed match records into a fresh store."""
+    return jobs.streaming_match_ingest(spark, Tables(spark, folder), folder,
+                                       scratch_path(spark, "stream-ingest"), "games.parquet")
+
+
+def stream_landed_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaming intake of landed match records: each id once, at its first landing."""
+    store = scratch_path(spark, "intake")
+    return intake.stream_landed_matches(spark, folder, f"{store}/matches",
+                                        f"{store}/checkpoint", "games.parquet")
+
+
+def refresh_player_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.refresh_player_ratings(spark, Tables(spark, folder), scratch_path(spark, "ratings"))
+
+
+def export_match_files(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.export_match_files(spark, Tables(spark, folder), scratch_path(spark, "export"))
+
+
+def fixed_width_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return jobs.fixed_width_reports(spark, Tables(spark, folder))

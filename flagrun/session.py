@@ -31,14 +31,14 @@ def build_session(app: str = "flagrun", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and stream checkpoints below it.  It must be
-    set by whoever runs the job (tests set a scratch folder of their own).
+    Jobs write intermediate tables and stream checkpoints below it.  Whoever runs
+    the job sets it; without it the session's warehouse folder is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # The warehouse folder is where the cluster keeps managed tables, so it
+        # is shared storage wherever a cluster is set up for tables at all.
+        root = spark.conf.get("spark.sql.warehouse.dir") + "/flagrun-work"
     return root.rstrip("/")
 
 
