@@ -8,6 +8,10 @@ from pyspark.sql import types as T
 
 from flagrun.sources.tables import SCHEMAS
 
+# CSV settings shared by every export and import: names keep their surrounding
+# white space (Spark trims it by default), and quotes escape quotes.
+CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # A landed match record: the match fields plus its decoded roster, timeline and pops.
 MATCH_RECORD = T.StructType(
     [f for f in SCHEMAS["games"].fields]
@@ -71,10 +75,10 @@ def read_match_csvs(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     """
     fields = [f for f in schema.fields if f.name != "match_id"]
     return (spark.read.schema(T.StructType(fields + [T.StructField("match_id", T.LongType())]))
-            .option("header", True).option("escape", '"').csv(path))
+            .option("header", True).options(**CSV_OPTIONS).csv(path))
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a report CSV with a header row; only empty fields are null."""
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+    return (spark.read.schema(schema).option("header", True).options(**CSV_OPTIONS)
             .option("nullValue", "").option("enforceSchema", False).csv(path))
