@@ -20,16 +20,20 @@ COUNTERS = ["long_holds", "flaccids", "handoffs", "good_handoffs", "captures_off
             "quick_returns", "key_returns", "returns_in_base"]
 
 
-def credits(analysis: MatchAnalysis) -> DataFrame:
-    """One row per credited play: ``(match_id, player, counter)``.
+def _plays(analysis: MatchAnalysis, with_joins: bool) -> DataFrame:
+    """Credited plays ``(match_id, player, counter, join_order)`` of accepted matches.
 
-    One pass over the possessions: a lag over each side's possessions gives the
+    One pass over the paired frame: a lag over each side's possessions gives the
     handoff rules, and a running window over each team's captures and returns
     (returns first at an instant) is a backward as-of join that finds the latest
-    return at or before each capture.  Each possession then emits its credits.
+    return at or before each capture.  Each possession then emits its credits;
+    with ``with_joins`` each team join also emits a ``joined`` row carrying its
+    order, so joined players need no second evaluation of the analysis.
     """
     r = analysis.rules
-    p = analysis.possessions
+    p = analysis.paired.where(F.col("reason").isNull())
+    if not with_joins:
+        p = p.where(~F.col("is_join"))
     by_side = Window.partitionBy("match_id", "side").orderBy("n")
     side, red, blue = F.col("side"), F.col("red_name"), F.col("blue_name")
     is_capture = F.col("end_kind") == "capture"
@@ -51,7 +55,7 @@ def credits(analysis: MatchAnalysis) -> DataFrame:
         "_cap": is_capture.cast("int"),
     }).withColumn("_ret", latest_return)
     hold, carrier = F.col("hold_cs"), F.col("carrier")
-    handoff, prev = F.col("_handoff"), F.col("_prev_carrier")
+    handoff, prev = F.col("_handoff") & ~F.col("is_join"), F.col("_prev_carrier")
     key = is_capture & (F.col("end_cs") - F.col("_ret.end_cs") < r.key_return_cs)
     credited = {
         "long_holds": F.when(hold >= r.long_hold_cs, carrier),
@@ -63,13 +67,22 @@ def credits(analysis: MatchAnalysis) -> DataFrame:
         "key_returns": F.when(key, F.col("_ret.end_player")),
         "returns_in_base": F.when(is_return & F.col("in_base"), F.col("end_player")),
     }
-    plays = F.array(*[F.struct(F.lit(c).alias("counter"), e.alias("player"))
-                      for c, e in credited.items()])
-    return (p.select("match_id", F.explode(plays).alias("c"))
-            .select("match_id", "c.player", "c.counter")
+    no_order = F.lit(None).cast("struct<seq:bigint,label:string,team:string>")
+    plays = [F.struct(F.lit(c).alias("counter"), e.alias("player"), no_order.alias("join_order"))
+             for c, e in credited.items()]
+    if with_joins:
+        plays.append(F.struct(F.lit("joined").alias("counter"), F.col("joiner").alias("player"),
+                              F.col("join_order")))
+    return (p.select("match_id", F.explode(F.array(*plays)).alias("c"))
+            .select("match_id", "c.player", "c.counter", "c.join_order")
             .where(F.col("player").isNotNull()))
 
 
+def credits(analysis: MatchAnalysis) -> DataFrame:
+    """One row per credited play: ``(match_id, player, counter)``."""
+    return _plays(analysis, with_joins=False).drop("join_order")
+
+
 def counter_table(analysis: MatchAnalysis, counter: str) -> DataFrame:
     """Per match and player, the count of one counter, rows with at least one."""
     return (credits(analysis).where(F.col("counter") == counter)
@@ -80,17 +93,13 @@ def counter_table(analysis: MatchAnalysis, counter: str) -> DataFrame:
 def advanced_counters(analysis: MatchAnalysis) -> DataFrame:
     """The eight counters for every joined player of each accepted match, zero by default.
 
-    Joined players and credits are unioned and aggregated per (match, player);
-    credits to names that never joined are dropped.
+    Joins and credits come out of one pass and meet in one aggregate per
+    (match, player); credits to names that never joined are dropped.
     """
-    players = analysis.analysed_players.select(
-        "match_id", "player", "team", F.lit(None).cast("string").alias("counter"))
-    credited = credits(analysis).select("match_id", "player",
-                                        F.lit(None).cast("string").alias("team"), "counter")
     counts = [F.count_if(F.col("counter") == c).cast("bigint").alias(c) for c in COUNTERS]
-    return (players.unionByName(credited)
+    return (_plays(analysis, with_joins=True)
             .groupBy("match_id", "player")
-            .agg(F.max("team").alias("team"),
-                 F.max(F.col("counter").isNull().cast("int")).alias("_joined"), *counts)
-            .where(F.col("_joined") == 1)
+            .agg(F.min("join_order").team.alias("team"),
+                 F.count_if(F.col("counter") == "joined").alias("_joins"), *counts)
+            .where(F.col("_joins") > 0)
             .select("match_id", "player", "team", *COUNTERS))

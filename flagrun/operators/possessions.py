@@ -82,7 +82,8 @@ class MatchAnalysis:
         team, red, blue = F.col("team"), F.col("red_name"), F.col("blue_name")
         own = F.when(team == blue, blue).when(team == red, red)
         other = F.when(team == red, blue).when(team == blue, red)
-        side = F.when(kind == "return", other).otherwise(own)
+        # Only flag events have a side; join rows keep it null.
+        side = F.when(kind == "return", other).when(kind.isNotNull(), own)
         cls = (F.when(tl.is_join(F.col("label")), F.lit(JOIN))
                .when(kind.isNull(), F.lit(None))
                .when(side.isNull(), F.lit(OFFSIDE))
@@ -223,15 +224,19 @@ class MatchAnalysis:
 
     # -- pairing --------------------------------------------------------------------------
     @cached_property
-    def possessions(self) -> DataFrame:
-        """The n-th grab of a side paired with its n-th end, for accepted matches.
+    def paired(self) -> DataFrame:
+        """Possessions of every eligible match, plus one row per team join.
 
         Pairing is by position, not by carrier or time: one aggregate on
         ``(match_id, side, n)`` over grabs and ends.  The one grab a closed side
-        has left over ends at the game's end, with no player.
+        has left over ends at the game's end, with no player.  Join rows (side
+        null, ``n`` unique in the match) pass through the same aggregate as rows
+        of their own, so later steps read joined players from this one frame
+        instead of evaluating the analysis a second time.
         """
-        grab, end = F.col("cls") == GRAB, F.col("cls") == END
-        paired = (self.frame.where(F.col("cls").isin(GRAB, END) & F.col("reason").isNull())
+        grab, end, join = (F.col("cls") == GRAB), (F.col("cls") == END), (F.col("cls") == JOIN)
+        order = F.struct("seq", "label", tl.joined_team(F.col("label")).alias("team"))
+        paired = (self.frame.where(F.col("cls").isin(GRAB, END, JOIN))
                   .groupBy("match_id", "side", "n")
                   .agg(F.max(F.when(grab, F.col("t_cs"))).alias("start_cs"),
                        F.max(F.when(grab, F.col("player"))).alias("carrier"),
@@ -239,13 +244,22 @@ class MatchAnalysis:
                        F.max(F.when(end, F.col("kind"))).alias("_end_kind"),
                        F.max(F.when(end, F.col("player"))).alias("end_player"),
                        F.max(F.when(end, F.col("in_base"))).alias("in_base"),
+                       F.max(F.when(join, F.col("player"))).alias("joiner"),
+                       F.max(F.when(join, order)).alias("join_order"),
+                       F.max("reason").alias("reason"),
                        *[F.max(c).alias(c) for c in CONTEXT]))
-        end_cs = F.coalesce("_end_cs", F.col("duration_s") * 100)
-        return (paired.withColumns({"end_cs": end_cs,
-                                    "end_kind": F.coalesce("_end_kind", F.lit("game_end"))})
+        is_join = F.col("joiner").isNotNull()
+        end_cs = F.when(~is_join, F.coalesce("_end_cs", F.col("duration_s") * 100))
+        end_kind = F.when(~is_join, F.coalesce("_end_kind", F.lit("game_end")))
+        return (paired.withColumns({"is_join": is_join, "end_cs": end_cs, "end_kind": end_kind})
                 .withColumn("hold_cs", F.abs(F.col("end_cs") - F.col("start_cs")))
                 .drop("_end_cs", "_end_kind"))
 
+    @cached_property
+    def possessions(self) -> DataFrame:
+        """The n-th grab of a side paired with its n-th end, for accepted matches."""
+        return self.paired.where(~F.col("is_join") & F.col("reason").isNull())
+
     @cached_property
     def analysed_players(self) -> DataFrame:
         """Every joined name of each accepted match with its first team."""

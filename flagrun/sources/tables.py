@@ -55,10 +55,8 @@ ROSTER_COUNTERS = _COUNTERS
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` with the table's declared schema."""
-    schema = SCHEMAS[name]
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
-    # Select by name so the declared column order holds even if files differ.
-    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    # The declared schema spares the planner a footer read per table.
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 class Tables:
