@@ -275,20 +275,17 @@ def batch_totals(spark: SparkSession, folder: str) -> DataFrame:
         "tags_per_min")
 
 
-# Ratios a report user adds on top of the stored totals: label -> (numerator, denominator).
-EXAMPLE_RATIOS = {
-    "returns_per_tag": ("returns", "tags"),
-    "captures_per_long_hold": ("captures", "long_holds"),
-    "key_return_share": ("key_returns", "returns"),
-}
-
-
 def custom_ratio_metrics(spark: SparkSession, folder: str,
-                         specs: dict[str, tuple[str, str]] | DataFrame | None = None) -> DataFrame:
-    """Career totals with user-defined ratio columns added in one projection."""
+                         specs: dict[str, tuple[str, str]] | DataFrame) -> DataFrame:
+    """Career totals with user-defined ratio columns added in one projection.
+
+    ``specs`` names each new column and the two total columns it divides, as a
+    mapping ``label -> (numerator, denominator)`` or a DataFrame of ``label,
+    numerator, denominator`` rows.
+    """
     totals = _record(spark, folder).select("player_key", "player", "minutes",
                                            *reports.REPORT_TOTALS)
-    return custom_ratios(totals, specs if specs is not None else EXAMPLE_RATIOS)
+    return custom_ratios(totals, specs)
 
 
 def career_from_raw_logs(spark: SparkSession, folder: str) -> DataFrame:

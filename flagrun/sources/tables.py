@@ -28,7 +28,7 @@ def _struct(ddl: list[tuple[str, T.DataType]]) -> T.StructType:
 
 
 L, I, S, D, B = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType(), T.BooleanType()
-TS = T.TimestampNTZType()
+TS = T.TimestampType()
 
 SCHEMAS: dict[str, T.StructType] = {
     "games": _struct([("match_id", L), ("map_id", L), ("time_limit", D), ("group_id", S),

@@ -76,6 +76,6 @@ def stream_landed_matches(spark: SparkSession, landing: str, table_path: str,
     if not path_exists(spark, table_path):
         schema = T.StructType([f for f in SCHEMAS["games"].fields
                                if f.name in MATCH_TABLE_COLUMNS[:-1]]
-                              + [T.StructField("first_landed_at", T.TimestampNTZType())])
+                              + [T.StructField("first_landed_at", T.TimestampType())])
         return spark.createDataFrame([], schema)
     return spark.read.parquet(table_path).select(*MATCH_TABLE_COLUMNS)
