@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagrun.functions.metrics import ADVANCED_RATIOS, BOX_RATIOS, add_ratios, r1
-from flagrun.operators.credits import COUNTERS, advanced_counters
+from flagrun.operators.credits import COUNTERS, counters_with_teams
 from flagrun.operators.lookup import attach_by_key
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.sources.tables import ROSTER_COUNTERS
@@ -14,23 +14,31 @@ from flagrun.sources.tables import ROSTER_COUNTERS
 BOX_COUNTERS = [c for c in ROSTER_COUNTERS if c != "time_s"]
 
 
+def _eligible_roster(analysis: MatchAnalysis) -> DataFrame:
+    """Distinct roster rows of eligible matches, clustered by match id."""
+    ids = analysis.context.select("match_id")
+    return (analysis.t.roster.repartition("match_id").dropDuplicates()
+            .join(ids, "match_id", "left_semi"))
+
+
+def _box_columns(rows: DataFrame, *extra: str) -> DataFrame:
+    return rows.select(
+        "match_id", "slot", "player", "team",
+        r1(F.col("time_s") / 60.0).alias("minutes"),
+        *BOX_COUNTERS,
+        (F.floor(F.col("button") / 5) + 2 * F.floor(F.col("block") / 5)).cast("bigint")
+        .alias("support"), *extra)
+
+
 def box_score(analysis: MatchAnalysis) -> DataFrame:
     """Per roster slot of each eligible match: counters, last team, minutes, support.
 
     Identical roster rows count once.  The team is the name's last joined team,
     null if the name never joined.
     """
-    ids = analysis.context.select("match_id")
-    roster = (analysis.t.roster.repartition("match_id").dropDuplicates()
-              .join(ids, "match_id", "left_semi"))
     teams = analysis.player_teams.select("match_id", "player", F.col("last_team").alias("team"))
-    rows = attach_by_key(roster, teams, ["match_id", "player"], ["team"])
-    return rows.select(
-        "match_id", "slot", "player", "team",
-        r1(F.col("time_s") / 60.0).alias("minutes"),
-        *BOX_COUNTERS,
-        (F.floor(F.col("button") / 5) + 2 * F.floor(F.col("block") / 5)).cast("bigint")
-        .alias("support"))
+    return _box_columns(attach_by_key(_eligible_roster(analysis), teams,
+                                      ["match_id", "player"], ["team"]))
 
 
 def with_match_context(box: DataFrame) -> DataFrame:
@@ -63,16 +71,23 @@ def full_box_score(analysis: MatchAnalysis) -> DataFrame:
 
 
 def match_player_stats(analysis: MatchAnalysis) -> DataFrame:
-    """The per-match player statistics: box score joined with the possession counters.
+    """The per-match statistics: box score joined with the possession counters.
 
     Joined on match and exact name, so a name on two slots gets the same
     counters twice and players who never joined drop out; quarantined matches
     have no counters and drop out entirely.
+
+    The timeline is read once: the counters carry each player's last team, so
+    the roster takes its team from them instead of from a second pass over the
+    join events.  Roster rows that find no counters still count towards the
+    match-wide power-ups and hold-against sums, and are dropped only after them.
     """
-    box = full_box_score(analysis)
-    adv = advanced_counters(analysis).drop("team")
-    rows = attach_by_key(box, adv, ["match_id", "player"], COUNTERS, how="inner")
-    return add_ratios(rows, ADVANCED_RATIOS, rounded=True).select(*MATCH_STATS_COLUMNS)
+    adv = counters_with_teams(analysis).withColumnRenamed("last_team", "team")
+    rows = attach_by_key(_eligible_roster(analysis), adv, ["match_id", "player"],
+                         ["team", *COUNTERS], how="mark")
+    box = with_residuals(with_match_context(_box_columns(rows, *COUNTERS, "matched")))
+    box = add_ratios(box, BOX_RATIOS, rounded=True).where(F.col("matched"))
+    return add_ratios(box, ADVANCED_RATIOS, rounded=True).select(*MATCH_STATS_COLUMNS)
 
 
 # The per-match statistics table, in the published column order, keyed by slot.

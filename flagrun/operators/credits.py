@@ -90,8 +90,9 @@ def counter_table(analysis: MatchAnalysis, counter: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias(counter)))
 
 
-def advanced_counters(analysis: MatchAnalysis) -> DataFrame:
-    """The eight counters for every joined player of each accepted match, zero by default.
+def counters_with_teams(analysis: MatchAnalysis) -> DataFrame:
+    """The eight counters of every joined player of each accepted match, with the
+    first team joined (used by the analysis) and the last (shown in box scores).
 
     Joins and credits come out of one pass and meet in one aggregate per
     (match, player); credits to names that never joined are dropped.
@@ -99,7 +100,14 @@ def advanced_counters(analysis: MatchAnalysis) -> DataFrame:
     counts = [F.count_if(F.col("counter") == c).cast("bigint").alias(c) for c in COUNTERS]
     return (_plays(analysis, with_joins=True)
             .groupBy("match_id", "player")
-            .agg(F.min("join_order").team.alias("team"),
+            .agg(F.min("join_order").team.alias("first_team"),
+                 F.max("join_order").team.alias("last_team"),
                  F.count_if(F.col("counter") == "joined").alias("_joins"), *counts)
             .where(F.col("_joins") > 0)
-            .select("match_id", "player", "team", *COUNTERS))
+            .select("match_id", "player", "first_team", "last_team", *COUNTERS))
+
+
+def advanced_counters(analysis: MatchAnalysis) -> DataFrame:
+    """The eight counters for every joined player of each accepted match, zero by default."""
+    return counters_with_teams(analysis).select(
+        "match_id", "player", F.col("first_team").alias("team"), *COUNTERS)

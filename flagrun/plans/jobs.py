@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flagrun.operators import boxscore, history, incremental, matches, profiles, reports
 from flagrun.operators.possessions import MatchAnalysis
-from flagrun.session import scratch_path
+from flagrun.session import scratch_path, stage_table
 from flagrun.sources import sinks
 from flagrun.sources.files import read_json_lines, read_match_csvs
 from flagrun.sources.tables import SCHEMAS, Tables
@@ -118,10 +118,12 @@ def export_match_files(spark: SparkSession, tables: Tables, store: str) -> DataF
     batch's combined rows (with match id and map name); return the combined rows
     read back from the per-match files."""
     analysis = MatchAnalysis(tables)
-    stats = boxscore.match_player_stats(analysis)
+    stats = stage_table(boxscore.match_player_stats(analysis), "export-stats")
     sinks.write_match_csvs(stats, f"{store}/matches")
-    combined = history_rows_of(analysis, F.lit(0)).drop("run_id")
-    sinks.write_report_csv(combined, f"{store}/combined", ["match_id", "player"])
+    maps = analysis.context.select("match_id", F.coalesce("map_name", F.lit("Unknown Map"))
+                                   .alias("map_name"))
+    combined = stats.join(maps, "match_id")
+    sinks.write_report_csv(combined, f"{store}/combined", ["match_id", "slot"])
     return read_match_csvs(spark, f"{store}/matches", stats.schema)
 
 

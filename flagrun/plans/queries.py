@@ -16,7 +16,7 @@ from flagrun.operators import (boxscore, credits, history, incremental, matches,
                                reports, timeline)
 from flagrun.operators.possessions import POSSESSION_COLUMNS, MatchAnalysis
 from flagrun.plans import jobs
-from flagrun.session import scratch_path
+from flagrun.session import scratch_path, stage_table
 from flagrun.streaming import intake
 from flagrun.sources.tables import Tables
 
@@ -294,12 +294,11 @@ def career_from_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     Per-match statistics are built from the logs, given their match's map
     name, treated as one run, and fed through the same validity, outcome and
     report steps as imported history.
+
+    The per-match rows are written once below the checkpoint root, since both
+    the match results and the per-player outcomes read them.
     """
-    a = _analysis(spark, folder)
-    rows = boxscore.match_player_stats(a)
-    maps = a.context.select("match_id", F.coalesce("map_name", F.lit("Unknown Map"))
-                            .alias("map_name"))
-    as_history = rows.join(maps, "match_id").withColumn("run_id", F.lit(0).cast("bigint"))
+    as_history = stage_table(jobs.history_rows_of(_analysis(spark, folder), 0), "raw-career")
     clean = history.clean_history(as_history)
     outcomes = history.player_outcomes(clean, history.match_results(clean))
     return reports.overall_report(outcomes, Tables(spark, folder).rating_cache)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # SQL settings every job expects.  AQE re-plans joins from runtime sizes,
 # coalesces small shuffle partitions and splits skewed ones; ANSI mode stays on,
@@ -45,3 +45,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet below the checkpoint root and read it back.
+
+    Used where one costly intermediate (per-match statistics, say) feeds several
+    branches of a plan: the branches then scan the written table instead of
+    re-running its lineage, and a lost executor costs a re-read, not a rerun.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
