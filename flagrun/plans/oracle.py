@@ -20,6 +20,14 @@ HELPERS = [
     ("flag_events_v", "_flag_events.sql"),
     ("splat_points_v", "splat_points.sql"),
     ("box_score_v", "_box_score.sql"),
+    ("flag_tiles_v", "_flag_tiles.sql"),
+    ("routed_v", "_routed_events.sql"),
+    ("side_ends_v", "_side_ends.sql"),
+    ("failures_v", "_match_failures.sql"),
+    ("possessions_v", "_possessions.sql"),
+    ("credits_v", "_credits.sql"),
+    ("advanced_counters_v", "_advanced_counters.sql"),
+    ("match_stats_v", "_match_stats.sql"),
     ("clean_history_v", "_clean_history.sql"),
     ("match_summary_v", "_match_summary.sql"),
     ("match_results_v", "_match_results.sql"),
