@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagrun.functions.metrics import custom_ratios
-from flagrun.operators import (boxscore, credits, history, incremental, matches, profiles,
-                               reports, timeline)
+from flagrun.operators import (boxscore, credits, history, incremental, mapstats, matches,
+                               profiles, reports, timeline)
 from flagrun.operators.possessions import POSSESSION_COLUMNS, MatchAnalysis
 from flagrun.plans import jobs
 from flagrun.session import scratch_path, stage_table
@@ -105,6 +105,11 @@ key_returns = _counter("key_returns")
 returns_in_base = _counter("returns_in_base")
 
 
+def possessions_by_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Per map, possession counts by ending, hold time and capture rate of accepted matches."""
+    return mapstats.possessions_by_map(_analysis(spark, folder))
+
+
 def advanced_counters(spark: SparkSession, folder: str) -> DataFrame:
     return credits.advanced_counters(_analysis(spark, folder))
 
