@@ -110,6 +110,11 @@ def possessions_by_map(spark: SparkSession, folder: str) -> DataFrame:
     return mapstats.possessions_by_map(_analysis(spark, folder))
 
 
+def player_match_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Per match and player, carries and returns in time order."""
+    return mapstats.player_match_timeline(_analysis(spark, folder))
+
+
 def advanced_counters(spark: SparkSession, folder: str) -> DataFrame:
     return credits.advanced_counters(_analysis(spark, folder))
 
