@@ -11,7 +11,7 @@ import datetime as dt
 import random
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -36,14 +36,15 @@ GAPS = [0, 5, 24, 25, 100, 199, 200, 201, 900]
 def _side_events(rnd, own, other):
     """Possessions of one side: grab, then a drop, capture or return, on tie-prone times."""
     out, t = [], rnd.choice([0, 50, 100])
-    for _ in range(rnd.randint(0, 8)):
+    for i in range(rnd.randint(0, 8)):
         carrier = rnd.choice(own)
         out.append((t, rnd.choice(["Grab Opponent flag", "Grab Temporary flag"]), carrier))
         t += rnd.choice(HOLDS)
         end = rnd.random()
         if end < 0.35:
             out.append((t, "Capture Opponent flag", carrier))
-        elif end < 0.6:
+        elif end < 0.6 and (i > 0 or rnd.random() < 0.2):
+            # A side whose first end is a return is quarantined, so keep that rarer.
             out.append((t, "Return", rnd.choice(other)))
         elif end < 0.8:
             out.append((t, "Drop Opponent flag", carrier))
@@ -131,12 +132,14 @@ def _model(games, flags, splats):
                           by_match_f[g[0]], by_match_s[g[0]], where[g[1]]) for g in games}
 
 
-@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+# Each example is a whole Spark job, so examples are few and failures are not shrunk.
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck),
+          phases=[Phase.explicit, Phase.reuse, Phase.generate])
 @given(st.lists(st.integers(0, 2 ** 32 - 1), min_size=40, max_size=40, unique=True))
 def test_generated_matches_equal_model(spark, seeds):
     t, games, flags, splats = _tables(spark, seeds)
     model = _model(games, flags, splats)
-    assert sum(1 for _, poss, _ in model.values() if poss) >= len(seeds) // 4
+    assert sum(len(poss) for _, poss, _ in model.values()) >= 40
     a = MatchAnalysis(t)
     failures = {r["match_id"]: r["reason"] for r in a.failures.collect()}
     assert failures == {m: r for m, (r, _, _) in model.items() if r}
