@@ -15,7 +15,7 @@ from flagrun.operators import boxscore, history, incremental, matches, profiles,
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.session import scratch_path, stage_table
 from flagrun.sources import sinks
-from flagrun.sources.files import read_json_lines, read_match_csvs
+from flagrun.sources.files import read_match_csvs, read_published_json
 from flagrun.sources.tables import SCHEMAS, Tables
 from flagrun.streaming.intake import first_landings, landed_games_stream, path_exists
 
@@ -63,11 +63,27 @@ def ingest_new_matches(spark: SparkSession, tables: Tables, store: str) -> DataF
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{store}/failures"))
     # The cursor moves last, once the run is safely written.
-    sinks.write_json_table(incremental.advance_cursor(tables.fetch_cursor, tables.web_landing),
-                           f"{store}/cursor")
+    sinks.publish_json_table(incremental.advance_cursor(tables.fetch_cursor, tables.web_landing),
+                             f"{store}/cursor")
     return written.where(F.col("run_id") == run).select(*HISTORY_COLUMNS)
 
 
+def append_run_to_history(spark: SparkSession, earlier: DataFrame, run_rows: DataFrame,
+                          run_id, store: str) -> DataFrame:
+    """Append one run to a history stored partitioned by ``run_id``; return the history.
+
+    Only the run's rows for matches that no earlier run holds are written, into
+    the run's own partition of ``store`` with dynamic partition overwrite, so
+    rerunning the same run replaces that partition instead of adding to it.
+    ``earlier`` is the history before the run (in a deployment, the other
+    partitions of the same store); ``run_id`` is the run's id, a value or a
+    scalar column.
+    """
+    sinks.write_history_run(incremental.fresh_run_rows(earlier, run_rows), store)
+    written = spark.read.schema(run_rows.schema).parquet(store)
+    return earlier.unionByName(written.where(F.col("run_id") == run_id))
+
+
 def streaming_match_ingest(spark: SparkSession, tables: Tables, landing: str,
                            store: str, pattern: str = "*.parquet") -> DataFrame:
     """The ingest as a stream: each micro-batch of landed matches becomes a history run.
@@ -105,12 +121,12 @@ def refresh_player_ratings(spark: SparkSession, tables: Tables, store: str) -> D
         profiles.players_missing_profile(tables.roster, tables.profile_cache))
     found = profiles.extract_profile_links(search, tables.web_landing)
     new_profiles = profiles.upsert_profiles(tables.profile_cache, found)
-    sinks.write_json_table(new_profiles, f"{store}/profiles")
-    stored = read_json_lines(spark, f"{store}/profiles", SCHEMAS["profile_cache"])
+    sinks.publish_json_table(new_profiles, f"{store}/profiles")
+    stored = read_published_json(spark, f"{store}/profiles", SCHEMAS["profile_cache"])
     linked = profiles.players_with_profile(tables.roster, stored)
     rated = profiles.extract_profile_ratings(linked, tables.web_landing)
-    sinks.write_json_table(profiles.upsert_ratings(tables.rating_cache, rated), f"{store}/ratings")
-    return read_json_lines(spark, f"{store}/ratings", SCHEMAS["rating_cache"])
+    sinks.publish_json_table(profiles.upsert_ratings(tables.rating_cache, rated), f"{store}/ratings")
+    return read_published_json(spark, f"{store}/ratings", SCHEMAS["rating_cache"])
 
 
 def export_match_files(spark: SparkSession, tables: Tables, store: str) -> DataFrame:

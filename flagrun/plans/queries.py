@@ -202,8 +202,16 @@ def history_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_run_to_history(spark: SparkSession, folder: str) -> DataFrame:
-    return incremental.append_newest_run(Tables(spark, folder).history_rows).select(
-        "match_id", "run_id", "player", "team", "minutes", "captures", "grabs", "map_name")
+    """The history with its newest run appended, skipping matches earlier runs hold.
+
+    The run is written partitioned by ``run_id`` into a fresh store below the
+    checkpoint root; the earlier runs are read where they are.
+    """
+    earlier, run_rows, run_id = incremental.split_newest_run(Tables(spark, folder).history_rows)
+    history = jobs.append_run_to_history(spark, earlier, run_rows, run_id,
+                                         scratch_path(spark, "append"))
+    return history.select("match_id", "run_id", "player", "team", "minutes", "captures", "grabs",
+                          "map_name")
 
 
 # -- career and per-map reports -----------------------------------------------------------------

@@ -55,19 +55,54 @@ def read_bulk_maps(spark: SparkSession, path: str) -> DataFrame:
                           rec.name.alias("map_name"), rec.tiles.alias("tiles"))
 
 
+def _fs(spark: SparkSession, path: str):
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines written by :func:`flagrun.sources.sinks.write_json_table`.
 
     A missing path reads as an empty table of the given schema.
     """
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(path)
 
 
+VERSION_PREFIX = "version="
+
+
+def table_versions(spark: SparkSession, path: str) -> list[tuple[int, str, bool]]:
+    """Versions of a published table: ``(number, folder, complete)``, oldest first.
+
+    A version is complete once its ``_SUCCESS`` marker exists, which Spark's
+    committer writes only after every task of the write has committed.
+    """
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(VERSION_PREFIX) \
+                and name[len(VERSION_PREFIX):].isdigit():
+            folder = status.getPath().toString()
+            done = fs.exists(spark._jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS"))
+            out.append((int(name[len(VERSION_PREFIX):]), folder, done))
+    return sorted(out)
+
+
+def read_published_json(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read the newest complete version of a table written by
+    :func:`flagrun.sources.sinks.publish_json_table`; empty if there is none."""
+    complete = [folder for _, folder, done in table_versions(spark, path) if done]
+    if not complete:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(complete[-1])
+
+
 def read_match_csvs(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read per-match CSV exports laid out as ``match_id=<id>/part-*.csv``.
 

@@ -91,5 +91,40 @@ def test_ingest_twice_writes_the_same_run(spark, small_dir):
     held = spark.read.parquet(store + "/history")
     assert held.groupBy("match_id", "player", "run_id").count().where("count > 1").count() == \
         one.groupBy("match_id", "player", "run_id").count().where("count > 1").count()
-    cursor = files.read_json_lines(spark, store + "/cursor", SCHEMAS["fetch_cursor"]).first()[0]
+    cursor = files.read_published_json(spark, store + "/cursor", SCHEMAS["fetch_cursor"]).first()[0]
     assert cursor >= t.fetch_cursor.first()[0]
+
+
+def test_published_table_switches_only_when_complete(spark):
+    path = scratch() + "/profiles"
+    schema = SCHEMAS["profile_cache"]
+    first = spark.createDataFrame([("ann", "u1")], schema)
+    sinks.publish_json_table(first, path)
+    # An interrupted later write: a version folder with data but no commit marker.
+    broken = path + "/version=2"
+    first.write.json(broken)
+    import os
+    os.remove(broken.replace("file:", "") + "/_SUCCESS")
+    assert files.read_published_json(spark, path, schema).collect() == first.collect()
+    second = spark.createDataFrame([("ann", "u1"), ("bob", "u2")], schema)
+    assert sinks.publish_json_table(second, path).endswith("version=3")
+    assert sorted(files.read_published_json(spark, path, schema).collect()) == \
+        sorted(second.collect())
+    assert files.read_published_json(spark, path + "-none", schema).count() == 0
+
+
+def test_append_run_twice_gives_the_same_history(spark, small_dir):
+    from flagrun.operators import incremental
+    earlier, run_rows, run_id = incremental.split_newest_run(Tables(spark, small_dir).history_rows)
+    store = scratch() + "/history"
+    once = sorted(map(tuple, jobs.append_run_to_history(spark, earlier, run_rows, run_id,
+                                                        store).collect()), key=repr)
+    twice = sorted(map(tuple, jobs.append_run_to_history(spark, earlier, run_rows, run_id,
+                                                         store).collect()), key=repr)
+    assert once == twice
+    held = {r[0] for r in earlier.select("match_id").distinct().collect()}
+    written = spark.read.schema(run_rows.schema).parquet(store)
+    newest = run_rows.agg(F.max("run_id")).first()[0]
+    assert {r[0] for r in written.select("run_id").distinct().collect()} <= {newest}
+    assert written.count() == incremental.fresh_run_rows(earlier, run_rows).count()
+    assert not {r[0] for r in written.select("match_id").collect()} & held
