@@ -111,6 +111,25 @@ def streaming_match_ingest(spark: SparkSession, tables: Tables, landing: str,
     return spark.read.parquet(f"{store}/history").select(*HISTORY_COLUMNS)
 
 
+def store_new_batch_then_cursor(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
+    """Write the batch of new landed matches, then store the next cursor; return the cursor.
+
+    The cursor is published only after the batch is safely written, so a
+    failure in between leaves the old cursor and the batch is fetched again.
+    """
+    batch = incremental.select_new_matches(tables.games, tables.fetch_cursor, tables.web_landing)
+    batch.write.mode("overwrite").parquet(f"{store}/batch")
+    sinks.publish_json_table(incremental.advance_cursor(tables.fetch_cursor, tables.web_landing),
+                             f"{store}/cursor")
+    return read_published_json(spark, f"{store}/cursor", SCHEMAS["fetch_cursor"])
+
+
+def publish_cache(spark: SparkSession, cache: DataFrame, store: str, table: str) -> DataFrame:
+    """Store a refreshed cache as a new version and read back the published table."""
+    sinks.publish_json_table(cache, f"{store}/{table}")
+    return read_published_json(spark, f"{store}/{table}", SCHEMAS[table])
+
+
 def refresh_player_ratings(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
     """Find missing profile links, read ratings, and store both refreshed caches.
 

@@ -353,13 +353,17 @@ def extract_profile_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed profile-link cache, stored as a new version once complete."""
     t = Tables(spark, folder)
-    return profiles.upsert_profiles(t.profile_cache, extract_profile_links(spark, folder))
+    cache = profiles.upsert_profiles(t.profile_cache, extract_profile_links(spark, folder))
+    return jobs.publish_cache(spark, cache, scratch_path(spark, "profiles"), "profile_cache")
 
 
 def upsert_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed rating cache, stored as a new version once complete."""
     t = Tables(spark, folder)
-    return profiles.upsert_ratings(t.rating_cache, extract_profile_ratings(spark, folder))
+    cache = profiles.upsert_ratings(t.rating_cache, extract_profile_ratings(spark, folder))
+    return jobs.publish_cache(spark, cache, scratch_path(spark, "ratings"), "rating_cache")
 
 
 # -- incremental intake ---------------------------------------------------------------------------
@@ -374,8 +378,9 @@ def select_new_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def advance_cursor(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return incremental.advance_cursor(t.fetch_cursor, t.web_landing)
+    """The next cursor, stored only after the batch it closes has been written."""
+    return jobs.store_new_batch_then_cursor(spark, Tables(spark, folder),
+                                            scratch_path(spark, "cursor"))
 
 
 def unprocessed_new_matches(spark: SparkSession, folder: str) -> DataFrame:
