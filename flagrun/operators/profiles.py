@@ -45,11 +45,16 @@ def profile_search_urls(missing: DataFrame, site: str = SITE) -> DataFrame:
                                              percent_encode(F.col("player"))).alias("url"))
 
 
-def latest_pages(pages: DataFrame) -> DataFrame:
-    """Per url, the body of its latest successful fetch."""
-    return (pages.where(F.col("status") == 200)
-            .groupBy("url")
-            .agg(F.max(F.struct("fetched_at", "body")).body.alias("body")))
+def latest_pages(pages: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """Per url, the body of its latest successful fetch.
+
+    With ``wanted`` (rows with a ``url`` column) only those urls are kept, before
+    the aggregate, so page bodies nobody asked for never reach the shuffle.
+    """
+    ok = pages.where(F.col("status") == 200)
+    if wanted is not None:
+        ok = ok.join(wanted.select("url"), "url", "left_semi")
+    return ok.groupBy("url").agg(F.max(F.struct("fetched_at", "body")).body.alias("body"))
 
 
 _ANCHOR = r'(?is)<a\b[^>]*?\bhref\s*=\s*"([^"]*)"[^>]*>(.*?)</a>'
@@ -62,18 +67,17 @@ def extract_profile_links(search: DataFrame, pages: DataFrame, site: str = SITE)
     character references and stripping white space, ignoring case.  A landed
     page with no match gives ''; a name whose page never landed gives no row.
     """
-    landed = search.join(latest_pages(pages), "url")
-    anchors = landed.select(
-        "player",
-        F.posexplode(F.arrays_zip(F.regexp_extract_all("body", F.lit(_ANCHOR), 1).alias("href"),
-                                  F.regexp_extract_all("body", F.lit(_ANCHOR), 2).alias("text")))
-        .alias("pos", "a"))
-    candidates = anchors.where(F.col("a.href").startswith(PROFILE_PREFIX))
+    landed = search.join(latest_pages(pages, search), "url")
+    anchors = F.arrays_zip(F.regexp_extract_all("body", F.lit(_ANCHOR), 1).alias("href"),
+                           F.regexp_extract_all("body", F.lit(_ANCHOR), 2).alias("text"))
+    # Profile anchors only, still in document order; a page without any keeps
+    # one row with a null anchor, so its player still gets ''.
+    candidates = F.filter(anchors, lambda a: a["href"].startswith(PROFILE_PREFIX))
+    rows = landed.select("player", F.posexplode_outer(candidates).alias("pos", "a"))
     shown = strip_ws(unescape_html(strip_tags(F.col("a.text"))))
-    hits = (candidates.where(F.lower(shown) == F.lower(strip_ws(F.col("player"))))
-            .groupBy("player").agg(F.min(F.struct("pos", F.col("a.href").alias("href")))
-                                   .href.alias("href")))
-    return (landed.select("player").join(hits, "player", "left")
+    hit = F.lower(shown) == F.lower(strip_ws(F.col("player")))
+    first = F.min(F.when(hit, F.struct("pos", F.col("a.href").alias("href")))).href
+    return (rows.groupBy("player").agg(first.alias("href"))
             .select("player", F.when(F.col("href").isNull(), F.lit(""))
                     .otherwise(F.concat(F.lit(site), F.col("href"))).alias("url")))
 
@@ -95,7 +99,7 @@ def extract_profile_ratings(linked: DataFrame, pages: DataFrame) -> DataFrame:
     ``profile-tier-display`` block the three spans are read; anything missing
     gives ''.
     """
-    landed = linked.join(latest_pages(pages), "url")
+    landed = linked.join(latest_pages(pages, linked), "url")
     rows = F.regexp_extract_all(F.col("body"), F.lit(_ROW), 1)
     cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELL), 1))
     rated = F.filter(cells, lambda c: (F.size(c) >= 2)
