@@ -49,11 +49,15 @@ def ingest_new_matches(spark: SparkSession, tables: Tables, store: str) -> DataF
     cursor.  Rerunning with the same inputs rewrites the same run.
     """
     history = _stored_history(spark, tables.history_rows, store)
-    batch = incremental.select_new_matches(tables.games, tables.fetch_cursor, tables.web_landing)
+    # Every per-match table is read for the batch's id range only.
+    lo, hi = incremental.batch_bounds(tables.fetch_cursor, tables.web_landing)
+    scoped = tables.for_match_range(lo, hi)
+    batch = incremental.select_new_matches(scoped.games, tables.fetch_cursor, tables.web_landing)
+    held = history.where(F.col("match_id").between(F.lit(lo), F.lit(hi)))
     todo = incremental.unprocessed_new_matches(
-        batch, matches.eligible_matches(tables.games, tables.arenas), history)
-    games = tables.games.join(todo.select("match_id"), "match_id", "left_semi")
-    analysis = MatchAnalysis(tables, games=games)
+        batch, matches.eligible_matches(scoped.games, tables.arenas), held)
+    games = scoped.games.join(todo.select("match_id"), "match_id", "left_semi")
+    analysis = MatchAnalysis(scoped, games=games)
     run_id = history.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).scalar()
     rows = history_rows_of(analysis, run_id)
     sinks.write_history_run(rows, f"{store}/history")
@@ -96,11 +100,17 @@ def streaming_match_ingest(spark: SparkSession, tables: Tables, landing: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         landed = first_landings(batch).select("match_id")
+        # The logs are read for the id range this micro-batch landed, not in full.
+        lo, hi = landed.agg(F.min("match_id"), F.max("match_id")).first()
+        if lo is None:
+            return
+        scoped = tables.for_match_range(lo, hi)
         history = _stored_history(spark, tables.history_rows, store) \
-            .where(F.col("run_id") != base_run + 1 + batch_id)
+            .where(F.col("run_id") != base_run + 1 + batch_id) \
+            .where(F.col("match_id").between(F.lit(lo), F.lit(hi)))
         fresh = (landed.join(history.select("match_id"), "match_id", "left_anti"))
-        games = tables.games.join(fresh, "match_id", "left_semi")
-        rows = history_rows_of(MatchAnalysis(tables, games=games), base_run + 1 + batch_id)
+        games = scoped.games.join(fresh, "match_id", "left_semi")
+        rows = history_rows_of(MatchAnalysis(scoped, games=games), base_run + 1 + batch_id)
         sinks.write_history_run(rows, f"{store}/history")
 
     query = (landed_games_stream(spark, landing, pattern).writeStream
@@ -108,6 +118,8 @@ def streaming_match_ingest(spark: SparkSession, tables: Tables, landing: str,
              .option("checkpointLocation", f"{store}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
+    if not path_exists(spark, f"{store}/history"):
+        return spark.createDataFrame([], SCHEMAS["history_rows"]).select(*HISTORY_COLUMNS)
     return spark.read.parquet(f"{store}/history").select(*HISTORY_COLUMNS)
 
 

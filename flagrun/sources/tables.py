@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _COUNTERS = ["time_s", "cd", "captures", "grabs", "hold", "drops", "pops", "returns",
@@ -76,3 +77,21 @@ class Tables:
     @cached_property
     def names(self) -> list[str]:
         return list(SCHEMAS)
+
+    # Tables holding rows of individual matches, keyed by match id.
+    MATCH_TABLES = ("games", "roster", "flag_log", "splat_log", "history_rows")
+
+    def for_match_range(self, lo: int, hi: int) -> "Tables":
+        """The same tables with the per-match ones limited to ids ``lo..hi``.
+
+        The bounds are literals, so the filter reaches each Parquet scan as a
+        pushed predicate and row groups outside the range are skipped.
+        """
+        scoped = Tables(self.spark, self.folder)
+        for name in SCHEMAS:
+            if name in self.__dict__:
+                setattr(scoped, name, self.__dict__[name])
+        for name in self.MATCH_TABLES:
+            df = getattr(self, name)
+            setattr(scoped, name, df.where(F.col("match_id").between(F.lit(lo), F.lit(hi))))
+        return scoped

@@ -128,3 +128,18 @@ def test_append_run_twice_gives_the_same_history(spark, small_dir):
     assert {r[0] for r in written.select("run_id").distinct().collect()} <= {newest}
     assert written.count() == incremental.fresh_run_rows(earlier, run_rows).count()
     assert not {r[0] for r in written.select("match_id").collect()} & held
+
+
+def test_ingest_reads_only_the_batch_range_and_loses_nothing(spark, small_dir):
+    from flagrun.operators import incremental
+    t = Tables(spark, small_dir)
+    got = jobs.ingest_new_matches(spark, t, scratch()).drop("run_id")
+    # The same run computed over the unscoped tables.
+    batch = incremental.select_new_matches(t.games, t.fetch_cursor, t.web_landing)
+    todo = incremental.unprocessed_new_matches(
+        batch, matches.eligible_matches(t.games, t.arenas), t.history_rows)
+    games = t.games.join(todo.select("match_id"), "match_id", "left_semi")
+    want = jobs.history_rows_of(MatchAnalysis(t, games=games), 0).drop("run_id")
+    assert sorted(map(tuple, got.collect()), key=repr) == \
+        sorted(map(tuple, want.collect()), key=repr)
+    assert want.count() > 0
