@@ -15,7 +15,7 @@ from flagrun.operators import boxscore, history, incremental, matches, profiles,
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.session import scratch_path, stage_table
 from flagrun.sources import sinks
-from flagrun.sources.files import read_match_csvs, read_published_json
+from flagrun.sources.files import read_match_csvs, read_published_json, read_report_csv
 from flagrun.sources.tables import SCHEMAS, Tables
 from flagrun.streaming.intake import first_landings, landed_games_stream, path_exists
 
@@ -66,6 +66,9 @@ def ingest_new_matches(spark: SparkSession, tables: Tables, store: str) -> DataF
     (analysis.failures.withColumn("run_id", F.lit(run).cast("bigint"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_id").parquet(f"{store}/failures"))
+    # The run's failed match ids also as plain text, one per line.
+    failed = spark.read.parquet(f"{store}/failures").where(F.col("run_id") == run)
+    sinks.write_failures(failed, f"{store}/failed_ids/run_id={run}")
     # The cursor moves last, once the run is safely written.
     sinks.publish_json_table(incremental.advance_cursor(tables.fetch_cursor, tables.web_landing),
                              f"{store}/cursor")
@@ -174,6 +177,23 @@ def export_match_files(spark: SparkSession, tables: Tables, store: str) -> DataF
     return read_match_csvs(spark, f"{store}/matches", stats.schema)
 
 
+def export_reports(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
+    """Write the report set of a history: the career report, one CSV folder per map
+    (players and team colours, most minutes first) and the map results.
+
+    Returns the career report read back from its CSV, so a reader sees exactly
+    what was exported.
+    """
+    clean = history.clean_history(tables.history_rows)
+    results = history.match_results(clean)
+    outcomes = history.player_outcomes(clean, results)
+    overall = reports.overall_report(outcomes, tables.rating_cache)
+    sinks.write_report_csv(overall, f"{store}/overall", [F.desc("minutes"), "player_key"])
+    sinks.write_per_map_csvs(reports.per_map_report(outcomes), f"{store}/maps")
+    sinks.write_report_csv(reports.map_win_rates(results), f"{store}/map_results", ["map_name"])
+    return read_report_csv(spark, f"{store}/overall", overall.schema)
+
+
 def fixed_width_reports(spark: SparkSession, tables: Tables) -> DataFrame:
     """Aligned text renderings of the batch totals and the map results."""
     totals = reports.batch_totals(tables.history_rows).select(

@@ -418,5 +418,10 @@ def export_match_files(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_match_files(spark, Tables(spark, folder), scratch_path(spark, "export"))
 
 
+def export_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Career, per-map and map-result reports written as CSV; the career CSV read back."""
+    return jobs.export_reports(spark, Tables(spark, folder), scratch_path(spark, "reports"))
+
+
 def fixed_width_reports(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.fixed_width_reports(spark, Tables(spark, folder))

@@ -143,3 +143,28 @@ def test_ingest_reads_only_the_batch_range_and_loses_nothing(spark, small_dir):
     assert sorted(map(tuple, got.collect()), key=repr) == \
         sorted(map(tuple, want.collect()), key=repr)
     assert want.count() > 0
+
+
+def test_report_export_reads_back_losslessly(spark, small_dir):
+    from flagrun.operators import history, reports
+    t = Tables(spark, small_dir)
+    store = scratch()
+    got = jobs.export_reports(spark, t, store)
+    clean = history.clean_history(t.history_rows)
+    want = reports.overall_report(history.player_outcomes(clean, history.match_results(clean)),
+                                  t.rating_cache)
+    # CSV cannot tell an empty text from a missing one, so '' reads back as null.
+    def rows(df):
+        return sorted((tuple(None if v == "" else v for v in r) for r in df.collect()), key=repr)
+    assert rows(got) == rows(want)
+    per_map = spark.read.option("header", True).csv(store + "/maps")
+    assert per_map.select("map_slug").distinct().count() >= 1
+
+
+def test_bulk_maps_read_names_and_tiles(spark):
+    # made-up bulk map file keyed by map id
+    path = scratch() + "/maps.json"
+    with open(path, "w") as fh:
+        json.dump({"3": {"name": "Tiny", "tiles": [[0, 40], [30, 0]]}, "4": {"tiles": []}}, fh)
+    got = {r["map_id"]: (r["map_name"], r["tiles"]) for r in files.read_bulk_maps(spark, path).collect()}
+    assert got == {3: ("Tiny", [[0, 40], [30, 0]]), 4: (None, [])}
