@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagrun.functions.text import career_key
@@ -85,6 +85,35 @@ def player_outcomes(clean: DataFrame, results: DataFrame) -> DataFrame:
                           "won": F.col("team_key") == F.col("winner")}))
 
 
+def outcomes(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Rows of valid matches marked won or lost, in one pass over the history.
+
+    The same results as :func:`match_results` joined back with
+    :func:`player_outcomes`, computed as window aggregates over each match's
+    rows: the history is shuffled once, by match id, instead of being
+    aggregated and then joined with itself.  A window never holds more than one
+    match's rows.
+    """
+    w = Window.partitionBy("match_id")
+    caps = lambda key: F.coalesce(F.sum(F.when(F.col("team_key") == key, F.col("captures")))
+                                  .over(w), F.lit(0))
+    named = F.when(F.col("map_name").isNotNull(), F.struct("run_id", "player", "map_name"))
+    rows = clean.withColumns({
+        "team_keys": F.size(F.collect_set("team_key").over(w)),
+        "red_captures": caps("red"), "blue_captures": caps("blue"),
+        "max_minutes": F.max("minutes").over(w),
+        "match_map": F.min(named).over(w).map_name,
+    })
+    other = "red" if rules.tie_winner == "blue" else "blue"
+    ahead = (F.col("red_captures") > F.col("blue_captures")) if other == "red" else \
+        (F.col("blue_captures") > F.col("red_captures"))
+    winner = F.when(ahead, other).otherwise(rules.tie_winner)
+    return (rows.where((F.col("team_keys") == 2) & _complete(rules))
+            .withColumns({"winner": winner, "colour": F.col("team_key")})
+            .withColumn("won", F.col("team_key") == F.col("winner"))
+            .drop("team_keys", "red_captures", "blue_captures", "max_minutes"))
+
+
 def duplicate_run_matches(history: DataFrame) -> DataFrame:
     """Match ids held under more than one run."""
     per_run = history.groupBy("match_id", "run_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -186,7 +186,7 @@ def export_reports(spark: SparkSession, tables: Tables, store: str) -> DataFrame
     """
     clean = history.clean_history(tables.history_rows)
     results = history.match_results(clean)
-    outcomes = history.player_outcomes(clean, results)
+    outcomes = history.outcomes(clean)
     overall = reports.overall_report(outcomes, tables.rating_cache)
     sinks.write_report_csv(overall, f"{store}/overall", [F.desc("minutes"), "player_key"])
     sinks.write_per_map_csvs(reports.per_map_report(outcomes), f"{store}/maps")

@@ -163,7 +163,7 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
 
 def _outcomes(spark: SparkSession, folder: str) -> DataFrame:
     clean = _clean(spark, folder)
-    return history.player_outcomes(clean, history.match_results(clean))
+    return history.outcomes(clean)
 
 
 def clean_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,7 +318,7 @@ def career_from_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     """
     as_history = stage_table(jobs.history_rows_of(_analysis(spark, folder), 0), "raw-career")
     clean = history.clean_history(as_history)
-    outcomes = history.player_outcomes(clean, history.match_results(clean))
+    outcomes = history.outcomes(clean)
     return reports.overall_report(outcomes, Tables(spark, folder).rating_cache)
 
 
