@@ -52,7 +52,7 @@ def read_bulk_maps(spark: SparkSession, path: str) -> DataFrame:
     entries = raw.select(F.explode(F.from_json("value", "map<string,string>")).alias("id", "js"))
     rec = F.from_json("js", "struct<name:string,tiles:array<array<int>>>")
     return entries.select(F.col("id").cast("bigint").alias("map_id"),
-                          rec.name.alias("map_name"), rec.tiles.alias("tiles"))
+                          rec["name"].alias("map_name"), rec["tiles"].alias("tiles"))
 
 
 def _fs(spark: SparkSession, path: str):
