@@ -65,40 +65,49 @@ class MatchAnalysis:
         """Eligible matches with team names, duration and flag positions."""
         return match_context(self._games, self.t.arenas, self.rules)
 
-    def _clustered(self, df: DataFrame, columns: list[str]) -> DataFrame:
-        """Distinct rows of eligible matches, hash-partitioned by match id.
+    @cached_property
+    def base(self) -> DataFrame:
+        """Join rows, flag events and pops of eligible matches, before clean-up.
 
-        The repartition is the only shuffle of the log; deduplication and the
-        join with the (small) match context reuse its partitioning.
+        Timeline and pop rows are unioned first and shuffled once, together, by
+        match id; deduplication (per source), the join with the small match
+        context and the first-team window all reuse that partitioning.
         """
+        null = lambda t: F.lit(None).cast(t)
+        raw = (self.t.flag_log.select(*tl.FLAG_COLUMNS, null("bigint").alias("x"),
+                                      null("bigint").alias("y"), null("string").alias("team"),
+                                      F.lit(False).alias("is_pop"))
+               .unionByName(self.t.splat_log.select(
+                   "match_id", "seq", "clock", null("string").alias("label"), "player", "x", "y",
+                   "team", F.lit(True).alias("is_pop"))))
         ctx = self.context.select("match_id", *CONTEXT)
-        return df.repartition("match_id").dropDuplicates(columns).join(ctx, "match_id")
-
-    @cached_property
-    def base(self) -> DataFrame:
-        """Join rows, flag events and pops of eligible matches, before clean-up."""
-        flags = tl.with_first_team(self._clustered(self.t.flag_log, tl.FLAG_COLUMNS))
+        rows = raw.repartition("match_id").dropDuplicates().join(ctx, "match_id")
+        # The actor's first joined team; pops keep the popped player's team.
+        first = F.min(F.when(tl.is_join(F.col("label")),
+                             F.struct("seq", "label", tl.joined_team(F.col("label")).alias("t"))))
+        first_team = first.over(Window.partitionBy("match_id", "player")).t
+        rows = rows.withColumn("team", F.when(F.col("is_pop"), F.col("team"))
+                               .otherwise(first_team))
         kind = tl.flag_kind(F.col("label"))
         team, red, blue = F.col("team"), F.col("red_name"), F.col("blue_name")
         own = F.when(team == blue, blue).when(team == red, red)
         other = F.when(team == red, blue).when(team == blue, red)
-        # Only flag events have a side; join rows keep it null.
-        side = F.when(kind == "return", other).when(kind.isNotNull(), own)
-        cls = (F.when(tl.is_join(F.col("label")), F.lit(JOIN))
+        # Only flag events have a side; join rows keep it null; a pop's side is its team.
+        side = (F.when(F.col("is_pop"), team)
+                .when(kind == "return", other).when(kind.isNotNull(), own))
+        cls = (F.when(F.col("is_pop"), F.lit(POP))
+               .when(tl.is_join(F.col("label")), F.lit(JOIN))
                .when(kind.isNull(), F.lit(None))
                .when(side.isNull(), F.lit(OFFSIDE))
                .when(kind == "grab", F.lit(GRAB))
                .otherwise(F.lit(END)))
-        flags = (flags.withColumns({"kind": kind, "side": side, "cls": cls})
-                 .where(F.col("cls").isNotNull())
-                 .withColumns({"x": F.lit(None).cast("bigint"), "y": F.lit(None).cast("bigint")}))
-        pops = (self._clustered(self.t.splat_log, tl.SPLAT_COLUMNS)
-                .withColumns({"side": F.col("team"), "team": F.lit(None).cast("string"),
-                              "kind": F.lit(POP), "cls": F.lit(POP),
-                              "label": F.lit(None).cast("string")}))
+        kind = F.when(F.col("is_pop"), F.lit(POP)).otherwise(kind)
+        rows = (rows.withColumns({"kind": kind, "side": side, "cls": cls})
+                .where(F.col("cls").isNotNull())
+                .withColumn("team", F.when(~F.col("is_pop"), F.col("team"))))
         cols = ["match_id", "seq", "clock", "label", "player", "team", "kind", "side", "cls",
                 "x", "y", *CONTEXT]
-        return (flags.select(*cols).unionByName(pops.select(*cols))
+        return (rows.select(*cols)
                 .withColumns({"kind_rank": tl.kind_rank(F.col("kind")),
                               "t_cs": tl.clock_cs(F.col("clock"))}))
 
