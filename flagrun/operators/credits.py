@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagrun.operators.possessions import MatchAnalysis
-from flagrun.rules import DEFAULT_RULES, Rules
 
 COUNTERS = ["long_holds", "flaccids", "handoffs", "good_handoffs", "captures_off_handoffs",
             "quick_returns", "key_returns", "returns_in_base"]

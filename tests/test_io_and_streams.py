@@ -1,6 +1,5 @@
 """Sinks read back losslessly; streams and incremental runs never add a row twice."""
 
-import datetime as dt
 import json
 import tempfile
 
