@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagrun.session import stage_table
+
 _LOCAL_BITS = 33  # monotonically_increasing_id(): partition id << 33 | row index
 
 
@@ -24,10 +26,12 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column],
     """
     keys = [F.col(c) for c in group_cols]
     ordered = df.orderBy(*keys, *order).withColumn("_rid", F.monotonically_increasing_id())
-    ordered = ordered.withColumns({
+    # Written once: a second evaluation could cut the sorted rows at other places,
+    # and its partition numbers would no longer match the first one's.
+    ordered = stage_table(ordered.withColumns({
         "_part": F.shiftright(F.col("_rid"), _LOCAL_BITS),
         "_local": F.col("_rid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),
-    })
+    }), "ranked")
     # One row per (group, partition): a handful per group, whatever its size.
     pieces = (ordered.groupBy(*group_cols, "_part")
               .agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first")))
