@@ -59,11 +59,10 @@ class WordEncoder(dict):
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text and the closing id, as little-endian uint32 bytes."""
-        words = (text or "").encode().split()
-        return b"".join(map(self._lowered, words)) + END_BYTES
-
-    def _lowered(self, word: bytes) -> bytes:
-        return self[word.lower()] if b"<|" not in word else self[word]
+        data = (text or "").encode()
+        # Special tokens are written in lower case only, so texts that hold one keep their letters.
+        words = data.split() if b"<|" in data else data.lower().split()
+        return b"".join([*map(self.__getitem__, words), END_BYTES])
 
 
 END_BYTES = np.array([END_ID], "<u4").tobytes()
