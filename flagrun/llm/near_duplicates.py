@@ -87,37 +87,48 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """Links between the members (region, unit, n_shingles) of each region, as (a, b).
+    """(node, component) for all linked members (region, unit, n_shingles); None without links.
 
-    Every step compares a region's members with one of them, its pivot, which then
-    leaves.  Left out are members in the pivot's group already, those too small or
-    large, and those whose distance to the last pivot differs by more than a link allows.
+    Every step compares a region's members with some of them, its pivots, which then
+    leave: one at first, which settles regions of copies, and eight times as many in
+    each later step.  Left out are members of the pivot's own group, those too small
+    or large for it, and those whose distances to the first pivot are too far apart.
     """
     reach = 1 - PERCENT / 100 + 1e-9
     members = members.select("*", F.col("unit").alias("component"), F.lit(None).cast("double").alias("gap"))
-    links = None
+    links = groups = None
+    pivots_at_once = 1
     while True:
-        pivots = stage_table(members.groupBy("region").agg(
+        pivots = stage_table(members.groupBy(
+            "region", F.pmod(F.xxhash64("unit"), F.lit(pivots_at_once)).alias("turn")).agg(
             F.min(F.struct("unit", "n_shingles", "component", "gap")).alias("p"),
-            F.min("component").alias("low"), F.max("component").alias("high"))
-            .where("low < high").select("region", "p"), "pivots")
-        if pivots.isEmpty():
-            return links
+            F.min("component").alias("low"), F.max("component").alias("high")), "pivots")
         # Regions whose members are all in one group are done.
-        members = stage_table(members.join(pivots, "region").where("unit <> p.unit"), "members")
+        unsettled = stage_table(pivots.groupBy("region").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+                                .where("low < high").select("region"), "unsettled")
+        if unsettled.isEmpty():
+            return groups
+        pivots = pivots.join(unsettled, "region").select("region", "p")
+        members = stage_table(members.join(unsettled, "region"), "members")
         small, large = F.least("n_shingles", "p.n_shingles"), F.greatest("n_shingles", "p.n_shingles")
-        pairs = members.where((F.col("component") != F.col("p.component")) & (100 * small >= PERCENT * large)
-                              & F.coalesce(F.abs(F.col("gap") - F.col("p.gap")) <= reach, F.lit(True)))
-        compared = stage_table(_compare(pairs.select("unit", F.col("p.unit").alias("pivot")).distinct(), sets),
-                               "compared")
+        pairs = members.join(pivots, "region").where(
+            (F.col("component") != F.col("p.component")) & (100 * small >= PERCENT * large)
+            & F.coalesce(F.abs(F.col("gap") - F.col("p.gap")) <= reach, F.lit(True)))
+        compared = stage_table(_compare(pairs.select(
+            F.greatest("unit", "p.unit").alias("unit"), F.least("unit", "p.unit").alias("pivot")).distinct(), sets),
+            "compared")
         new = compared.where("linked").select(F.col("unit").alias("a"), F.col("pivot").alias("b"))
         links = new if links is None else links.unionByName(new)
-        groups = components(links).select(F.col("node").alias("unit"), F.col("component").alias("group"))
-        members = (members.select("region", "unit", "n_shingles", F.col("p.unit").alias("pivot"))
-                   .join(compared.select("unit", "pivot", "distance"), ["unit", "pivot"], "left")
-                   .join(groups, "unit", "left")
-                   .select("region", "unit", "n_shingles", F.coalesce("group", "unit").alias("component"),
-                           F.col("distance").alias("gap")))
+        groups = components(links)
+        rest = members.join(pivots.select("region", F.col("p.unit").alias("unit")), ["region", "unit"], "left_anti")
+        if pivots_at_once == 1:
+            first = pivots.select("region", F.col("p.unit").alias("pivot"))
+            rest = (rest.drop("gap").join(first, "region")
+                    .join(compared.select("unit", "pivot", F.col("distance").alias("gap")), ["unit", "pivot"], "left"))
+        members = stage_table(
+            rest.join(groups.select(F.col("node").alias("unit"), F.col("component").alias("group")), "unit", "left")
+            .select("region", "unit", "n_shingles", F.coalesce("group", "unit").alias("component"), "gap"), "members")
+        pivots_at_once *= 8
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:
@@ -142,9 +153,8 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     members = stage_table(cells.join(stage_table(shared.select("region"), "shared-regions"), "region"), "members")
     sets = stage_table(docs.join(members.select(F.col("unit").alias("doc_id")).distinct(), "doc_id")
                        .select("doc_id", "text").mapInArrow(_sets, "unit long, shingles array<long>"), "shingle-sets")
-    links = _join_regions(members, sets)
-    if links is None:
+    groups = _join_regions(members, sets)
+    if groups is None:
         return member_of.select("doc_id", "n_shingles", F.col("unit").alias("component_id"))
-    groups = components(links).select(F.col("node").alias("unit"), "component")
-    return member_of.join(groups, "unit", "left").select(
+    return member_of.join(groups.withColumnRenamed("node", "unit"), "unit", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "unit").alias("component_id"))
