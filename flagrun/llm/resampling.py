@@ -48,8 +48,10 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held % BUCKETS, np.searchsorted(held, np.arange(len(words.first)) * BUCKETS)
 
 
-def fit(marked: DataFrame) -> np.ndarray:
-    """Log ratio of target and raw frequency for each bucket; ``good`` marks the target rows.
+def fit(marked: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that tell good documents from others, and their log ratios of frequency.
+
+    ``good`` marks the rows of the target model; all rows make the raw one.
 
     Frequencies count documents, not places, so that one long text doesn't outweigh many.
     """
@@ -64,17 +66,17 @@ def fit(marked: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(raw[held]), pa.array(target[held])],
                                          ["bucket", "raw", "target"])
 
-    # At most one row for each bucket reaches the driver.
-    table = (marked.select("text", "good").mapInArrow(count, "bucket long, raw long, target long")
-             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).toPandas())
-    ratios = np.zeros(BUCKETS)
     documents = marked.agg(F.count("*").alias("raw"), F.count_if("good").alias("target")).first()
-    if documents["target"]:
-        expected = table["raw"] * (documents["target"] / documents["raw"])
-        ratio = np.log((table["target"] + 1) / (expected + 1))
-        differs = (table["target"] - expected).abs() > CHANCE * np.sqrt(expected + 1)
-        ratios[table["bucket"]] = np.where(differs & (ratio.abs() > RATIO), ratio, 0.0)
-    return ratios
+    if not documents["target"]:
+        return np.zeros(0, np.int64), np.zeros(0)
+    expected = F.col("raw") * (documents["target"] / documents["raw"])
+    ratio = F.log((F.col("target") + 1) / (expected + 1))
+    # Most buckets tell nothing and stay behind; the others are bounded by the buckets' number.
+    telling = (marked.select("text", "good").mapInArrow(count, "bucket long, raw long, target long")
+               .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
+               .where((F.abs(F.col("target") - expected) > CHANCE * F.sqrt(expected + 1)) & (F.abs(ratio) > RATIO))
+               .select("bucket", ratio.alias("ratio")).toPandas())
+    return telling["bucket"].to_numpy(), telling["ratio"].to_numpy()
 
 
 def _best_cut(weights: np.ndarray, good: np.ndarray) -> float:
@@ -102,9 +104,11 @@ def resample(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
               .groupBy("doc_id").agg(F.min((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
               .orderBy(F.xxhash64("doc_id")).limit(LABELLED_ROWS))
     marked = docs.select("doc_id", "text").join(F.broadcast(stage_table(sample, "labelled")), "doc_id", "left")
-    ratios = fit(marked)
+    telling = fit(marked)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ratios = np.zeros(BUCKETS)
+        ratios[telling[0]] = telling[1]
         for batch in pieces(batches):
             buckets, first = features(batch.column("text"))
             sums = np.concatenate([[0.0], np.cumsum(ratios[buckets])])
