@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Any number of minutes, two-digit seconds, optional one- or two-digit fraction.
-CLOCK_PATTERN = r"^([0-9]+):([0-9]{2})(?:\.([0-9]{1,2}))?$"
+CLOCK_PATTERN = r"^([0-9]+):([0-9]{2})(?:\.([0-9]{1,2}))?\z"
 
 
 def clock_cs(clock: Column) -> Column:

@@ -74,12 +74,20 @@ class MatchAnalysis:
         context and the first-team window all reuse that partitioning.
         """
         null = lambda t: F.lit(None).cast(t)
-        raw = (self.t.flag_log.select(*tl.FLAG_COLUMNS, null("bigint").alias("x"),
-                                      null("bigint").alias("y"), null("string").alias("team"),
-                                      F.lit(False).alias("is_pop"))
-               .unionByName(self.t.splat_log.select(
-                   "match_id", "seq", "clock", null("string").alias("label"), "player", "x", "y",
-                   "team", F.lit(True).alias("is_pop"))))
+        return self._classified(self._timeline.unionByName(self.t.splat_log.select(
+            "match_id", "seq", "clock", null("string").alias("label"), "player", "x", "y",
+            "team", F.lit(True).alias("is_pop"))))
+
+    @property
+    def _timeline(self) -> DataFrame:
+        """Joins and flag events; other labels are left behind before any shuffle."""
+        null = lambda t: F.lit(None).cast(t)
+        return self.t.flag_log.where(tl.is_used(F.col("label"))).select(
+            *tl.FLAG_COLUMNS, null("bigint").alias("x"), null("bigint").alias("y"),
+            null("string").alias("team"), F.lit(False).alias("is_pop"))
+
+    def _classified(self, raw: DataFrame) -> DataFrame:
+        """Distinct rows of eligible matches with kind, side, class and integer time."""
         ctx = self.context.select("match_id", *CONTEXT)
         rows = raw.repartition("match_id").dropDuplicates().join(ctx, "match_id")
         # The actor's first joined team; pops keep the popped player's team.
@@ -114,20 +122,21 @@ class MatchAnalysis:
     @cached_property
     def events(self) -> DataFrame:
         """Flag events with kind, ``t_cs``, the actor's first team and side."""
-        return self.base.where(F.col("cls").isin(GRAB, END, OFFSIDE))
+        return self._classified(self._timeline).where(F.col("cls").isin(GRAB, END, OFFSIDE))
 
     @cached_property
     def splats(self) -> DataFrame:
         """Distinct pops of eligible matches with ``t_cs``; ``team`` is the popped team."""
-        return (self.base.where(F.col("cls") == POP)
-                .select("match_id", "seq", "t_cs", "x", "y", "player",
-                        F.col("side").alias("team")))
+        pops = self.t.splat_log.select(*tl.SPLAT_COLUMNS).distinct()
+        return (pops.join(self.context.select("match_id"), "match_id", "left_semi")
+                .select("match_id", "seq", tl.clock_cs(F.col("clock")).alias("t_cs"), "x", "y",
+                        "player", "team"))
 
     @cached_property
     def player_teams(self) -> DataFrame:
         """First and last team per name, for eligible matches."""
-        return tl.player_teams(self.base.where(F.col("cls") == JOIN)
-                               .select(*tl.FLAG_COLUMNS))
+        return tl.player_teams(self.t.flag_log.join(
+            self.context.select("match_id"), "match_id", "left_semi"))
 
     # -- clean-up and quarantine ----------------------------------------------------------
     @cached_property
@@ -268,11 +277,3 @@ class MatchAnalysis:
     def possessions(self) -> DataFrame:
         """The n-th grab of a side paired with its n-th end, for accepted matches."""
         return self.paired.where(~F.col("is_join") & F.col("reason").isNull())
-
-    @cached_property
-    def analysed_players(self) -> DataFrame:
-        """Every joined name of each accepted match with its first team."""
-        joins = self.frame.where((F.col("cls") == JOIN) & F.col("reason").isNull())
-        first = F.min(F.struct("seq", "label", tl.joined_team(F.col("label")).alias("t")))
-        return (joins.groupBy("match_id", "player")
-                .agg(first.t.alias("team")))

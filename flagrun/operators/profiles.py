@@ -107,7 +107,7 @@ def extract_profile_ratings(linked: DataFrame, pages: DataFrame) -> DataFrame:
     second = F.try_element_at(F.try_element_at(rated, F.lit(1)), F.lit(2))
     opening = class_pattern("div", "profile-tier-display")
     has_block = F.coalesce(second.rlike(opening), F.lit(False))
-    block = F.when(has_block, F.regexp_extract(second, opening + r"(.*)$", 1))
+    block = F.when(has_block, F.regexp_extract(second, opening + r"(.*?)(?:</div>|\z)", 1))
     out = landed.select("player", block.alias("block"))
     fields = {c: F.coalesce(_span_text(F.col("block"), cls), F.lit(""))
               for c, cls in (("tier", "tier-badge"), ("skill", "skill-value"),

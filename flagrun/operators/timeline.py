@@ -44,6 +44,11 @@ def is_join(label):
     return label.contains("Join team")
 
 
+def is_used(label):
+    """Whether the analysis reads a timeline row: team joins and flag events."""
+    return label.isin(*FLAG_KINDS) | is_join(label)
+
+
 def joined_team(label):
     """The team of a join label: its last white-space separated word."""
     return F.regexp_extract(label, r"(?U)(\S+)\s*$", 1)
@@ -66,32 +71,6 @@ def player_teams(flag_log: DataFrame) -> DataFrame:
                     F.col("_last.team").alias("last_team"), "joins"))
 
 
-def with_first_team(rows: DataFrame) -> DataFrame:
-    """Attach each row's actor's first team, from the join rows of the same match.
-
-    A window over ``(match_id, player)`` instead of a join: the rows are already
-    clustered by match, so no further shuffle is needed.
-    """
-    first = F.min(F.when(is_join(F.col("label")),
-                         F.struct("seq", "label", joined_team(F.col("label")).alias("team"))))
-    return rows.withColumn("team", first.over(Window.partitionBy("match_id", "player")).team)
-
-
-def timeline_events(flag_rows: DataFrame) -> DataFrame:
-    """Flag events of deduplicated timeline rows: kind, rank, centiseconds, first team."""
-    return (with_first_team(flag_rows)
-            .withColumn("kind", flag_kind(F.col("label")))
-            .where(F.col("kind").isNotNull())
-            .withColumn("kind_rank", kind_rank(F.col("kind")))
-            .withColumn("t_cs", clock_cs(F.col("clock"))))
-
-
-def splat_rows(splats: DataFrame) -> DataFrame:
-    """Deduplicated pops with integer times (null when the clock does not parse)."""
-    return (splats.dropDuplicates(SPLAT_COLUMNS)
-            .withColumn("t_cs", clock_cs(F.col("clock"))))
-
-
 def order_events(events: DataFrame) -> DataFrame:
     """Number each match's flag events in analysis order (time, kind, seq, player).
 

@@ -36,10 +36,21 @@ def history_rows_of(analysis: MatchAnalysis, run_id) -> DataFrame:
 def _stored_history(spark: SparkSession, base: DataFrame, store: str) -> DataFrame:
     path = f"{store}/history"
     if path_exists(spark, path):
-        return base.unionByName(spark.read.parquet(path).select(*HISTORY_COLUMNS))
+        stored = spark.read.schema(SCHEMAS["history_rows"]).parquet(path)
+        return base.unionByName(stored.select(*HISTORY_COLUMNS))
     return base
 
 
+def _write_run(analysis: MatchAnalysis, run: int, store: str) -> DataFrame:
+    """Store one run's player rows and failures; return the failures, read back."""
+    sinks.write_history_run(history_rows_of(analysis, run), f"{store}/history")
+    failures = analysis.failures.withColumn("run_id", F.lit(run).cast("bigint"))
+    (failures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id").parquet(f"{store}/failures"))
+    return (failures.sparkSession.read.schema(failures.schema).parquet(f"{store}/failures")
+            .where(F.col("run_id") == run))
+
+
 def ingest_new_matches(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
     """One incremental run: landed matches past the cursor become a new history run.
 
@@ -49,30 +60,28 @@ def ingest_new_matches(spark: SparkSession, tables: Tables, store: str) -> DataF
     cursor.  Rerunning with the same inputs rewrites the same run.
     """
     history = _stored_history(spark, tables.history_rows, store)
+    # A store that earlier runs wrote goes on from the cursor the last one left.
+    cursor = (read_published_json(spark, f"{store}/cursor", SCHEMAS["fetch_cursor"])
+              if path_exists(spark, f"{store}/cursor") else tables.fetch_cursor)
     # Every per-match table is read for the batch's id range only.
-    lo, hi = incremental.batch_bounds(tables.fetch_cursor, tables.web_landing)
+    lo, hi = incremental.batch_bounds(cursor, tables.web_landing)
     scoped = tables.for_match_range(lo, hi)
-    batch = incremental.select_new_matches(scoped.games, tables.fetch_cursor, tables.web_landing)
+    batch = incremental.select_new_matches(scoped.games, cursor, tables.web_landing)
     held = history.where(F.col("match_id").between(F.lit(lo), F.lit(hi)))
     todo = incremental.unprocessed_new_matches(
         batch, matches.eligible_matches(scoped.games, tables.arenas), held)
     games = scoped.games.join(todo.select("match_id"), "match_id", "left_semi")
     analysis = MatchAnalysis(scoped, games=games)
-    run_id = history.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).scalar()
-    rows = history_rows_of(analysis, run_id)
-    sinks.write_history_run(rows, f"{store}/history")
-    written = spark.read.parquet(f"{store}/history")
-    run = written.agg(F.max("run_id")).first()[0]
-    (analysis.failures.withColumn("run_id", F.lit(run).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(f"{store}/failures"))
+    # The run's number is fixed first, for its rows and its failures alike.
+    run = history.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0]
+    failures = _write_run(analysis, run, store)
     # The run's failed match ids also as plain text, one per line.
-    failed = spark.read.parquet(f"{store}/failures").where(F.col("run_id") == run)
-    sinks.write_failures(failed, f"{store}/failed_ids/run_id={run}")
+    sinks.write_failures(failures, f"{store}/failed_ids/run_id={run}")
     # The cursor moves last, once the run is safely written.
-    sinks.publish_json_table(incremental.advance_cursor(tables.fetch_cursor, tables.web_landing),
-                             f"{store}/cursor")
-    return written.where(F.col("run_id") == run).select(*HISTORY_COLUMNS)
+    sinks.publish_json_table(stage_table(incremental.advance_cursor(cursor, tables.web_landing),
+                                         "cursor"), f"{store}/cursor")
+    return (spark.read.schema(SCHEMAS["history_rows"]).parquet(f"{store}/history")
+            .where(F.col("run_id") == run).select(*HISTORY_COLUMNS))
 
 
 def append_run_to_history(spark: SparkSession, earlier: DataFrame, run_rows: DataFrame,
@@ -112,9 +121,9 @@ def streaming_match_ingest(spark: SparkSession, tables: Tables, landing: str,
             .where(F.col("run_id") != base_run + 1 + batch_id) \
             .where(F.col("match_id").between(F.lit(lo), F.lit(hi)))
         fresh = (landed.join(history.select("match_id"), "match_id", "left_anti"))
-        games = scoped.games.join(fresh, "match_id", "left_semi")
-        rows = history_rows_of(MatchAnalysis(scoped, games=games), base_run + 1 + batch_id)
-        sinks.write_history_run(rows, f"{store}/history")
+        # The match records are those that landed; the games table may not have them yet.
+        games = batch.join(fresh, "match_id", "left_semi")
+        _write_run(MatchAnalysis(scoped, games=games), base_run + 1 + batch_id, store)
 
     query = (landed_games_stream(spark, landing, pattern).writeStream
              .foreachBatch(write)
@@ -123,7 +132,8 @@ def streaming_match_ingest(spark: SparkSession, tables: Tables, landing: str,
     query.awaitTermination()
     if not path_exists(spark, f"{store}/history"):
         return spark.createDataFrame([], SCHEMAS["history_rows"]).select(*HISTORY_COLUMNS)
-    return spark.read.parquet(f"{store}/history").select(*HISTORY_COLUMNS)
+    return (spark.read.schema(SCHEMAS["history_rows"]).parquet(f"{store}/history")
+            .select(*HISTORY_COLUMNS))
 
 
 def store_new_batch_then_cursor(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
@@ -206,8 +216,3 @@ def fixed_width_reports(spark: SparkSession, tables: Tables) -> DataFrame:
         sinks.fixed_width_lines(maps, ["map_name"]).withColumn("report", F.lit("map_results")),
     ]
     return parts[0].unionByName(parts[1]).select("report", "line_no", "line")
-
-
-def run_in_scratch(spark: SparkSession, purpose: str) -> str:
-    """A fresh store folder below the checkpoint root for one run of a job."""
-    return scratch_path(spark, purpose)
