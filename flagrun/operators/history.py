@@ -114,6 +114,23 @@ def outcomes(clean: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
             .drop("team_keys", "red_captures", "blue_captures", "max_minutes"))
 
 
+def duo_win_rates(outcomes: DataFrame) -> DataFrame:
+    """How often each pair of players wins when on the same team of a match.
+
+    Teams are gathered as sets of names first, so a repeated row or run counts once,
+    and pairs are formed within one match's team only.
+    """
+    teams = (outcomes.groupBy("match_id", "colour")
+             .agg(F.sort_array(F.collect_set(career_key(F.col("player")))).alias("team"),
+                  F.max("won").alias("won")))
+    pairs = (teams.select("team", "won", F.posexplode("team").alias("at", "player_a"))
+             .select("player_a", "won",
+                     F.explode(F.slice("team", F.col("at") + 2, F.size("team"))).alias("player_b")))
+    return (pairs.groupBy("player_a", "player_b")
+            .agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
+            .withColumn("win_pct", F.col("wins") / F.col("games")))
+
+
 def duplicate_run_matches(history: DataFrame) -> DataFrame:
     """Match ids held under more than one run."""
     per_run = history.groupBy("match_id", "run_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -110,6 +110,11 @@ def possessions_by_map(spark: SparkSession, folder: str) -> DataFrame:
     return mapstats.possessions_by_map(_analysis(spark, folder))
 
 
+def player_map_possessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Who carries well on which map: possessions, mean hold and capture rate."""
+    return mapstats.player_map_possessions(_analysis(spark, folder))
+
+
 def player_match_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Per match and player, carries and returns in time order."""
     return mapstats.player_match_timeline(_analysis(spark, folder))
@@ -188,6 +193,11 @@ def player_outcomes(spark: SparkSession, folder: str) -> DataFrame:
                                            "captures", "won", "map_name")
 
 
+def duo_win_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pairs of team mates win together, over the imported history."""
+    return history.duo_win_rates(_outcomes(spark, folder))
+
+
 def duplicate_run_matches(spark: SparkSession, folder: str) -> DataFrame:
     return history.duplicate_run_matches(Tables(spark, folder).history_rows)
 

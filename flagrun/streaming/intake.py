@@ -2,7 +2,9 @@
 
 Matches land whole, so no micro-batch ever splits one.  Each micro-batch is
 handled by ``foreachBatch``: collapse the batch to one row per match id (its
-earliest landing), drop ids the match table already holds, and append.  The
+earliest landing), drop those the match table already holds from that time or an
+earlier one, and append.  Readers take the earliest landing per id, so the order in
+which records arrive doesn't matter.  The
 append is keyed by the batch id, and the stream's checkpoint records which
 batches are done, so a restart replays at most the unfinished batch and the
 anti-join keeps it from adding an id twice.
@@ -26,22 +28,24 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def first_landings(batch: DataFrame) -> DataFrame:
-    """One row per match id of a batch, from its earliest landing."""
-    first = F.min(F.struct("landed_at", "map_id", "time_limit", "group_id", "duration_s"))
+def first_landings(batch: DataFrame, at: str = "landed_at") -> DataFrame:
+    """One row per match id, from its earliest landing by column ``at``."""
+    first = F.min(F.struct(F.col(at).alias("landed_at"), "map_id", "time_limit", "group_id", "duration_s"))
     return (batch.groupBy("match_id").agg(first.alias("f"))
             .select("match_id", "f.map_id", "f.time_limit", "f.group_id", "f.duration_s",
                     F.col("f.landed_at").alias("first_landed_at")))
 
 
 def new_matches_writer(table_path: str):
-    """A ``foreachBatch`` function appending first landings of unseen match ids."""
+    """A ``foreachBatch`` function appending landings earlier than any the table holds."""
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = first_landings(batch)
         if path_exists(spark, table_path):
-            held = spark.read.parquet(table_path).select("match_id")
-            rows = rows.join(held, "match_id", "left_anti")
+            held = spark.read.parquet(table_path).select(
+                F.col("match_id").alias("held_id"), F.col("first_landed_at").alias("held_at"))
+            rows = rows.join(held, (F.col("match_id") == F.col("held_id"))
+                             & (F.col("held_at") <= F.col("first_landed_at")), "left_anti")
         rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id") \
             .parquet(table_path)
@@ -78,4 +82,4 @@ def stream_landed_matches(spark: SparkSession, landing: str, table_path: str,
                                if f.name in MATCH_TABLE_COLUMNS[:-1]]
                               + [T.StructField("first_landed_at", T.TimestampType())])
         return spark.createDataFrame([], schema)
-    return spark.read.parquet(table_path).select(*MATCH_TABLE_COLUMNS)
+    return first_landings(spark.read.parquet(table_path), "first_landed_at")

@@ -80,6 +80,16 @@ def test_stream_emits_each_match_once_across_restarts(spark, small_dir):
     assert all(firsts[r["match_id"]] == r["first_landed_at"] for r in again.collect())
 
 
+def test_stream_keeps_the_earliest_landing_when_it_arrives_last(spark, small_dir):
+    games = Tables(spark, small_dir).games.limit(1)
+    landing, store = scratch() + "/landing", scratch()
+    for day in (5, 3, 4):
+        landed = F.lit(f"2025-01-0{day} 00:00:00").cast("timestamp")
+        games.withColumn("landed_at", landed).coalesce(1).write.mode("append").parquet(landing)
+        got = intake.stream_landed_matches(spark, landing, store + "/t", store + "/c").collect()
+    assert [r["first_landed_at"].day for r in got] == [3]
+
+
 def test_ingest_twice_writes_the_same_run(spark, small_dir):
     t = Tables(spark, small_dir)
     store = scratch()
