@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from flagrun.llm.encoding import encoder
 from flagrun.llm.words import pieces
+from flagrun.session import stage_table
 
 #: Lengths summed together before the running totals; bounds each window's rows.
 BLOCK = 4096
@@ -40,6 +41,8 @@ def context_limits(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     sizes = (document_lengths(docs, tokenizer_file).groupBy("n_tokens")
              .agg(F.sum("documents").alias("documents"))
              .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
+    # Written once, since both sums below read it: texts are encoded a single time.
+    sizes = stage_table(sizes, "token-lengths")
     above = Window.partitionBy("block").orderBy(F.desc("n_tokens"))
     tokens = F.col("n_tokens") * F.col("documents")
     within = sizes.select("*", F.sum("documents").over(above).alias("docs_up"),
