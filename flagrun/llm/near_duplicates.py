@@ -90,8 +90,8 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
     """(node, component) for all linked members (region, unit, n_shingles); None without links.
 
     Every step compares a region's members with some of them, its pivots, which then
-    leave: one at first, which settles regions of copies, and eight times as many in
-    each later step.  Left out are members of the pivot's own group, those too small
+    leave: one at first, which settles regions of copies, then eight, and 64 times as
+    many in each later step.  Left out are members of the pivot's own group, those too small
     or large for it, and those whose distances to the first pivot are too far apart.
     """
     reach = 1 - PERCENT / 100 + 1e-9
@@ -118,17 +118,21 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             F.greatest("unit", "p.unit").alias("unit"), F.least("unit", "p.unit").alias("pivot")).distinct(), sets),
             "compared")
         new = compared.where("linked").select(F.col("unit").alias("a"), F.col("pivot").alias("b"))
-        links = new if links is None else links.unionByName(new)
-        groups = components(links)
+        merging = not new.isEmpty()
+        if merging:
+            links = new if links is None else links.unionByName(new)
+            groups = components(links)
         rest = members.join(pivots.select("region", F.col("p.unit").alias("unit")), ["region", "unit"], "left_anti")
         if pivots_at_once == 1:
             first = pivots.select("region", F.col("p.unit").alias("pivot"))
             rest = (rest.drop("gap").join(first, "region")
                     .join(compared.select("unit", "pivot", F.col("distance").alias("gap")), ["unit", "pivot"], "left"))
-        members = stage_table(
-            rest.join(groups.select(F.col("node").alias("unit"), F.col("component").alias("group")), "unit", "left")
-            .select("region", "unit", "n_shingles", F.coalesce("group", "unit").alias("component"), "gap"), "members")
-        pivots_at_once *= 8
+        if merging:
+            named = groups.select(F.col("node").alias("unit"), F.col("component").alias("group"))
+            rest = (rest.join(named, "unit", "left")
+                    .withColumn("component", F.coalesce("group", "component")))
+        members = stage_table(rest.select("region", "unit", "n_shingles", "component", "gap"), "members")
+        pivots_at_once *= 8 if pivots_at_once == 1 else 64
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:
