@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from flagrun.functions.text import (class_pattern, percent_encode, strip_tags, strip_ws,
                                     unescape_html)
+from flagrun.operators.ranking import positions
 
 SITE = "https://stats.example.test"
 SEARCH_PATH = "/playersearch?q="
@@ -91,15 +92,14 @@ def _span_text(container, css_class: str):
     return strip_ws(unescape_html(strip_tags(inner)))
 
 
-def extract_profile_ratings(linked: DataFrame, pages: DataFrame) -> DataFrame:
-    """Per name with a link: tier, skill and rank from the profile's rated-mode row.
+def _with_ratings(landed: DataFrame) -> DataFrame:
+    """Profile pages with tier, skill and rank from the page's rated-mode row.
 
     The first table row with at least two cells whose first cell's text has the
     rated mode is used; later rows are never tried.  Inside its second cell's
     ``profile-tier-display`` block the three spans are read; anything missing
     gives ''.
     """
-    landed = linked.join(latest_pages(pages, linked), "url")
     rows = F.regexp_extract_all(F.col("body"), F.lit(_ROW), 1)
     cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELL), 1))
     rated = F.filter(cells, lambda c: (F.size(c) >= 2)
@@ -108,11 +108,33 @@ def extract_profile_ratings(linked: DataFrame, pages: DataFrame) -> DataFrame:
     opening = class_pattern("div", "profile-tier-display")
     has_block = F.coalesce(second.rlike(opening), F.lit(False))
     block = F.when(has_block, F.regexp_extract(second, opening + r"(.*?)(?:</div>|\z)", 1))
-    out = landed.select("player", block.alias("block"))
+    out = landed.withColumn("block", block)
     fields = {c: F.coalesce(_span_text(F.col("block"), cls), F.lit(""))
               for c, cls in (("tier", "tier-badge"), ("skill", "skill-value"),
                              ("rank", "rank-value"))}
-    return out.select("player", *[v.alias(k) for k, v in fields.items()])
+    return out.withColumns(fields).drop("block")
+
+
+def extract_profile_ratings(linked: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per name with a link whose page landed: the tier, skill and rank it shows."""
+    landed = linked.join(latest_pages(pages, linked), "url")
+    return _with_ratings(landed).select("player", "tier", "skill", "rank")
+
+
+def profile_ladder(pages: DataFrame) -> DataFrame:
+    """Every landed profile with a numeric skill, ranked by it; equal skills share a position.
+
+    Each page counts with its latest successful fetch.  The player's name is the
+    page's first heading, '' without one.  Positions come from a distributed sort.
+    """
+    landed = latest_pages(pages.where(F.col("url").contains(PROFILE_PREFIX)))
+    heading = F.regexp_extract("body", r"(?is)<h1\b[^>]*>(.*?)</h1>", 1)
+    rated = (_with_ratings(landed.withColumn("player", strip_ws(unescape_html(strip_tags(heading)))))
+             .where(F.col("skill").rlike(r"\A[0-9]+(\.[0-9]+)?\z"))
+             .withColumn("skill", F.col("skill").cast("double")))
+    ordered = positions(rated.select("url", "skill"), [], [F.desc("skill"), F.col("url")])
+    first = ordered.groupBy("skill").agg(F.min("position").alias("position"))
+    return rated.join(first, "skill").select("url", "position", "player", "tier", "skill", "rank")
 
 
 def upsert_profiles(old: DataFrame, found: DataFrame) -> DataFrame:

@@ -362,6 +362,11 @@ def extract_profile_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.extract_profile_ratings(players_with_profile(spark, folder), t.web_landing)
 
 
+def profile_ladder(spark: SparkSession, folder: str) -> DataFrame:
+    """All landed player profiles ranked by skill, whether or not a link to them is stored."""
+    return profiles.profile_ladder(Tables(spark, folder).web_landing)
+
+
 def upsert_profiles(spark: SparkSession, folder: str) -> DataFrame:
     """The refreshed profile-link cache, stored as a new version once complete."""
     t = Tables(spark, folder)

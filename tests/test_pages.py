@@ -106,3 +106,21 @@ def test_latest_match_id_follows_document_order(spark):
     assert incremental.advance_cursor(cursor, landed).first()[0] == 8
     late = spark.createDataFrame([(8,)], "next_match_id long")
     assert incremental.advance_cursor(late, landed).first()[0] == 8
+
+
+def test_ladder_ranks_latest_pages_and_shares_positions(spark):
+    def profile(name, *values):
+        return f"<h1>{name}</h1>" + profile_page(("Ranked CTF (NA)", block(*values)))
+
+    landed = pages(spark, [
+        (f"{SITE}/profile/a", 200, profile("Old", "Gold", "99", "1")),
+        (f"{SITE}/profile/a", 200, profile(" A &amp; B ", "Gold", "30.5", "7")),
+        (f"{SITE}/profile/a", 500, ""),
+        (f"{SITE}/profile/b", 200, profile("b", None, "40", None)),
+        (f"{SITE}/profile/c", 200, profile_page(("Ranked CTF (NA)", block("Gold", "40", "2")))),
+        (f"{SITE}/profile/d", 200, profile("d", "Gold", "n/a", "3")),
+        (f"{SITE}/playersearch?q=e", 200, profile("e", "Gold", "50", "3")),
+    ])
+    got = {r["url"][-1]: tuple(r)[1:] for r in profiles.profile_ladder(landed).collect()}
+    assert got == {"a": (3, "A & B", "Gold", 30.5, "7"), "b": (1, "b", "", 40.0, ""),
+                   "c": (1, "", "Gold", 40.0, "2")}
