@@ -21,7 +21,8 @@ from flagrun.llm.words import pieces
 
 ROUNDS = 8
 FIRST_DAY, DAYS = date(1900, 1, 1), 73_049
-DIGITS, LETTERS, HEX = "0123456789", "abcdefghijklmnopqrstuvwxyz", "0123456789abcdef"
+DIGITS, LETTERS = "0123456789", "abcdefghijklmnopqrstuvwxyz"
+LOWER_HEX, UPPER_HEX, MIXED_HEX = "0123456789abcdef", "0123456789ABCDEF", "0123456789abcdefABCDEF"
 
 
 def permute(value: int, size: int, key: bytes, name: str) -> int:
@@ -41,14 +42,17 @@ def permute(value: int, size: int, key: bytes, name: str) -> int:
             return value
 
 
-def spell(text: str, key: bytes, name: str, hexadecimal: bool = False) -> str:
-    """Permute letters and digits among texts with the same signs, cases and digit places."""
-    alphabets = [HEX if hexadecimal and c in HEX else DIGITS if c in DIGITS else
-                 LETTERS if c.lower() in LETTERS else "" for c in text]
+def spell(text: str, key: bytes, name: str, signs: str = "") -> str:
+    """Permute letters and digits among texts with the same signs, cases and digit places.
+
+    Those among ``signs`` can each take the place of any other of them.
+    """
+    alphabets = [signs if c in signs else DIGITS if c in DIGITS else LETTERS if c in LETTERS else
+                 LETTERS.upper() if c in LETTERS.upper() else "" for c in text]
     value, size = 0, 1
     for char, alphabet in zip(text, alphabets, strict=True):
         if alphabet:
-            value, size = value * len(alphabet) + alphabet.index(char.lower()), size * len(alphabet)
+            value, size = value * len(alphabet) + alphabet.index(char), size * len(alphabet)
     if size == 1:
         return text
     value = permute(value, size, key, name)
@@ -56,7 +60,7 @@ def spell(text: str, key: bytes, name: str, hexadecimal: bool = False) -> str:
     for char, alphabet in zip(reversed(text), reversed(alphabets), strict=True):
         if alphabet:
             value, at = divmod(value, len(alphabet))
-            char = alphabet[at].upper() if char.isupper() else alphabet[at]
+            char = alphabet[at]
         out.append(char)
     return "".join(reversed(out))
 
@@ -109,11 +113,23 @@ def _email(text: str, key: bytes) -> str:
     return spell(name, key, "email") + dot + ending
 
 
+def _hex_alphabet(text: str) -> str:
+    return LOWER_HEX if text == text.lower() else UPPER_HEX if text == text.upper() else MIXED_HEX
+
+
+def _secret(text: str, key: bytes) -> str:
+    """Permute among secrets in the same case, so that those in other cases get other pseudonyms."""
+    alphabet = _hex_alphabet(text)
+    while True:
+        text = spell(text, key, "secret", alphabet)
+        if _hex_alphabet(text) == alphabet:
+            return text
+
+
 #: Formats in order of precedence; one function each validates a match and renames it.
 FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "email": (r"(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
-    "secret": (r"(?<![0-9A-Za-z])(?=[a-f]*[0-9])[0-9a-f]{32,}(?![0-9A-Za-z])",
-               lambda text, key: spell(text, key, "secret", hexadecimal=True)),
+    "secret": (r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])", _secret),
     "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
     "date": (r"(?<!\d)(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?!\d)", _day),
     "phone": (r"(?:\+\d{1,3}[ .-])?(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"

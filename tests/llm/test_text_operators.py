@@ -86,7 +86,8 @@ def test_context_limits(real_docs, real_texts, odd_docs, odd_texts, no_docs):
 
 # Invented personal data: none of these belongs to anyone.
 PRIVATE = ["4539 1488 0343 6467", "4539148803436467", "1988-02-29", "29/02/1988", "10.200.3.44", "+1 (555) 010-7788",
-           "jo.doe7@mail.example.com", "078-05-1120", "0123456789abcdef0123456789abcdef01234567"]
+           "jo.doe7@mail.example.com", "078-05-1120", "0123456789abcdef0123456789abcdef01234567",
+           "0123456789ABCDEF0123456789ABCDEF01234567", "0123456789abcdef0123456789ABCDEF01234567"]
 INVALID = ["4539 1488 0343 6468", "1987-02-29", "300.1.2.3", "666-05-1120"]
 
 
@@ -100,6 +101,11 @@ def test_pseudonyms_keep_format_and_links(value):
     assert pseudonyms.rename_text(value, b"other")[0] != new[0]
 
 
+def test_secrets_keep_their_case():
+    lower, upper, mixed = (pseudonyms.rename_text(value, b"key")[0] for value in PRIVATE if len(value) == 40)
+    assert lower == lower.lower() and upper == upper.upper() != lower and mixed not in (mixed.lower(), mixed.upper())
+
+
 def test_invalid_numbers_stay():
     text = "; ".join(INVALID)
     assert pseudonyms.rename_text(text, b"key") == (text, 0)
