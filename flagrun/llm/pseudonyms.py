@@ -81,18 +81,25 @@ def _card(text: str, key: bytes) -> str | None:
 
 
 def _day(text: str, key: bytes) -> str | None:
+    """Rename a calendar day; the month is read first only where the day can't be.
+
+    Days up to the 12th and later ones are permuted apart: so a pseudonym is read in the
+    order of its original, and a day has the same pseudonym in each order.
+    """
     parts = [int(p) for p in re.split(r"\D", text)]
-    first = len(re.match(r"\d+", text)[0]) == 4
-    try:
-        day = date(*parts) if first else date(*reversed(parts))
-    except ValueError:
-        return None
-    at = (day - FIRST_DAY).days
-    if not 0 <= at < DAYS:
-        return None
-    new = FIRST_DAY + timedelta(days=permute(at, DAYS, key, "date"))
-    sign = re.search(r"\D", text)[0]
-    return new.strftime(sign.join(("%Y", "%m", "%d") if first else ("%d", "%m", "%Y")))
+    for order in ["Ymd"] if len(re.match(r"\d+", text)[0]) == 4 else ["dmY", "mdY"]:
+        named = dict(zip(order, parts, strict=True))
+        try:
+            day = new = date(named["Y"], named["m"], named["d"])
+        except ValueError:
+            continue
+        if not 0 <= (day - FIRST_DAY).days < DAYS:
+            return None
+        while True:
+            new = FIRST_DAY + timedelta(days=permute((new - FIRST_DAY).days, DAYS, key, "date"))
+            if (new.day > 12) == (day.day > 12):
+                return new.strftime(re.search(r"\D", text)[0].join(f"%{part}" for part in order))
+    return None
 
 
 def _address(text: str, key: bytes) -> str | None:
@@ -104,7 +111,7 @@ def _address(text: str, key: bytes) -> str | None:
 
 
 def _phone(text: str, key: bytes) -> str:
-    code = re.match(r"\+\d{1,3}[ .-]|", text)[0]
+    code = re.match(r"(?:\+\d{1,3}|1)[ .-]|", text)[0]
     return code + spell(text[len(code):], key, "phone")
 
 
@@ -132,8 +139,9 @@ FORMATS: dict[str, tuple[str, Callable[[str, bytes], str | None]]] = {
     "secret": (r"(?<![0-9A-Za-z])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}(?![0-9A-Za-z])", _secret),
     "ip": (r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)", _address),
     "date": (r"(?<!\d)(?:\d{4}([-/.])\d\d\1\d\d|\d\d([-/.])\d\d\2\d{4})(?!\d)", _day),
-    "phone": (r"(?:\+\d{1,3}[ .-])?(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
-              r"|\+\d{1,3}[ .-]\d{2,4}(?:[ .-]\d{2,4}){2,3}(?!\d)", _phone),
+    "phone": (r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-])?(?<!\d)\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)"
+              r"|\+\d{1,3}[ .-]\d{2,4}(?:[ .-]\d{2,4}){2,3}(?!\d)"
+              r"|(?<!\d)(?<!\d[.-])(?:1[ .-])?\d{3}([ .-])\d{3}\1\d{4}(?![.-]?\d))", _phone),
     "social": (r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
                lambda text, key: spell(text, key, "social")),
     "card": (r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)", _card),

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import defaultdict
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -85,10 +86,11 @@ def test_context_limits(real_docs, real_texts, odd_docs, odd_texts, no_docs):
 
 
 # Invented personal data: none of these belongs to anyone.
-PRIVATE = ["4539 1488 0343 6467", "4539148803436467", "1988-02-29", "29/02/1988", "10.200.3.44", "+1 (555) 010-7788",
+PRIVATE = ["4539 1488 0343 6467", "4539148803436467", "1988-02-29", "29/02/1988", "12/31/1999", "10.200.3.44",
+           "+1 (555) 010-7788", "555-010-7788", "555.010.7788", "1-555-010-7788",
            "jo.doe7@mail.example.com", "078-05-1120", "0123456789abcdef0123456789abcdef01234567",
            "0123456789ABCDEF0123456789ABCDEF01234567", "0123456789abcdef0123456789ABCDEF01234567"]
-INVALID = ["4539 1488 0343 6468", "1987-02-29", "300.1.2.3", "666-05-1120"]
+INVALID = ["4539 1488 0343 6468", "1987-02-29", "13/31/1999", "02/30/1999", "300.1.2.3", "666-05-1120", "555-010-77889"]
 
 
 @pytest.mark.parametrize("value", PRIVATE)
@@ -106,6 +108,16 @@ def test_secrets_keep_their_case():
     assert lower == lower.lower() and upper == upper.upper() != lower and mixed not in (mixed.lower(), mixed.upper())
 
 
+def test_days_keep_their_links_in_each_order():
+    new = {}
+    for day in (date(1999, 1, 1) + timedelta(days=i) for i in range(365)):
+        texts = {order: day.strftime(order) for order in ("%Y-%m-%d", "%d/%m/%Y", "%m/%d/%Y")}
+        new |= {text: pseudonyms.rename_text(text, b"key")[0] for text in texts.values()}
+        if day.day > 12:  # else the last one reads as another day
+            assert len({datetime.strptime(new[text], order) for order, text in texts.items()}) == 1
+    assert len(set(new.values())) == len(new)
+
+
 def test_invalid_numbers_stay():
     text = "; ".join(INVALID)
     assert pseudonyms.rename_text(text, b"key") == (text, 0)
