@@ -1,8 +1,8 @@
-"""Find licence notices in documents by how well a known notice helps to compress them.
+"""Find licence notices in documents, wherever they stand in a line or sentence.
 
-A block of text is compressed once alone and once with each notice as a raw
-dictionary.  The notice that saves most is compared with the block word by word;
-only wording that close counts.
+Each known notice is laid over the words around every cue, such as "licensed"; only
+wording that close counts.  Where several notices fit equally well, it is the one that
+helps most, as a raw dictionary, to compress the place.
 """
 
 from __future__ import annotations
@@ -37,77 +37,94 @@ NOTICES = {
     "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
     "proprietary": "All rights reserved.",
 }
-#: Every notice holds one of these; a text without any has no candidate block.
-CUES = ("licens", "copyright", "permission", "redistribut", "rights reserved")
+#: Every notice has a word with one of these; a text without any has no notice.
+CUES = ("licen", "copyright", "permission", "redistribut", "reserved")
 #: Share of words that may differ from the notice.
 TOLERANCE = 0.2
+WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"\w+(?:[.-]\w+)*", text.lower())
+    return WORD.findall(text.lower())
+
+
+def _cues(words: list[str]) -> list[tuple[int, str]]:
+    return [(i, cue) for i, word in enumerate(words) for cue in CUES if cue in word]
+
+
+def _follow(words: list[str], own: list[str], most: float) -> tuple[int, int, int] | None:
+    """Lay all ``words`` over a beginning of ``own`` with the fewest words added, left out or changed.
+
+    Returns how many those are, how many words of ``own`` are covered, and how many at
+    least; None if more than ``most`` differ.
+    """
+    own = own[:len(words) + int(max(most, 0))]
+    row = list(range(len(own) + 1))
+    for i, word in enumerate(words, 1):
+        last, row = row, [i]
+        for j, other in enumerate(own):
+            row.append(min(last[j] + (word != other), last[j + 1] + 1, row[j] + 1))
+        if min(row) > most:
+            return None
+    differ = min(row)
+    ends = [j for j, cost in enumerate(row) if cost == differ]
+    return (differ, min(ends, key=lambda j: abs(j - len(words))), ends[0]) if differ <= most else None
 
 
 class NoticeScanner:
-    """Compares blocks with notices; equal blocks are compared once per task."""
+    """Compares the words around each cue with notices."""
 
     def __init__(self, notices: dict[str, str]):
         self.alone = zstandard.ZstdCompressor(level=3)
-        self.longest = max(map(len, notices.values()))
-        self.notices = [
-            (name, _words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-                text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)))
-            for name, text in notices.items()]
-        self.known: dict[str, tuple | None] = {}
-
-    def blocks(self, text: str) -> Iterator[tuple[int, str]]:
-        """Lines, and the sentences of longer ones, that hold a cue; and cue lines with what follows."""
-        for line in re.finditer(r"[^\n]+", text):
-            if not any(cue in line[0].lower() for cue in CUES):
-                continue
-            yield line.start(), text[line.start():line.start() + self.longest]  # wrapped over lines
-            for part in re.finditer(r"\S.*?(?:[.!?:](?=\s)|$)", line[0]):
-                if any(cue in part[0].lower() for cue in CUES):
-                    yield line.start() + part.start(), part[0]
-
-    def compare(self, block: str) -> tuple[str, float, str] | None:
-        """The notice that compresses a block best, similarity, and words that differ."""
-        data = block.lower().encode()
-        alone = len(self.alone.compress(data))
-        saved = [(alone - len(compressor.compress(data)), -len(words), i)
-                 for i, (_, words, compressor) in enumerate(self.notices)]
-        own, best = _words(block), None
-        for gain, _, i in sorted(saved, reverse=True)[:3]:  # ties in bytes are settled by wording
-            name, words, _ = self.notices[i]
-            if gain <= 0:
-                continue
-            # A wrapped block may run on after the notice; what lies beyond it is not compared.
-            steps = SequenceMatcher(None, words, own[:len(words)] if len(own) > len(words) else own,
-                                    autojunk=False).get_opcodes()
-            changed = [(a, b, c, d) for kind, a, b, c, d in steps if kind != "equal"]
-            differ = sum(max(b - a, d - c) for a, b, c, d in changed)
-            found = (1 - differ / len(words), name, "; ".join(
-                f"{' '.join(words[a:b])} -> {' '.join(own[c:d])}" for a, b, c, d in changed))
-            if differ <= TOLERANCE * len(words) and (best is None or found[0] > best[0]):
-                best = found
-        return best and (best[1], best[0], best[2])
+        self.notices = []
+        for name, text in notices.items():
+            words = _words(text)
+            # A text that names another licence is not this notice, however close the rest is.
+            named = {w for w in words if not w[0].isdigit() and f"-{w}-" in f"-{name.lower()}-"}
+            self.notices.append((name, words, named, _cues(words), zstandard.ZstdCompressor(
+                level=3, dict_data=zstandard.ZstdCompressionDict(
+                    " ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))))
+        self.reach = max(int(len(words) * (1 + TOLERANCE)) for _, words, *_ in self.notices)
+
+    def compare(self, own: list[str], at: int, cue: str) -> Iterator[tuple[float, int, range, int, int, str, str]]:
+        """Notices that fit around the cue in word ``at``.
+
+        For each: similarity, bytes saved, the words that no other notice can have, the
+        first word and the end, the notice's name, and the wording that differs.
+        """
+        before, after = own[max(0, at - self.reach):at][::-1], own[at + 1:at + 1 + self.reach]
+        for name, words, named, cues, compressor in self.notices:
+            for i in (i for i, other in cues if other == cue):
+                most = TOLERANCE * len(words) - (words[i] != own[at])
+                left = _follow(words[:i][::-1], before, most)
+                right = left and _follow(words[i + 1:], after, most - left[0])
+                if not right:
+                    continue
+                start, end = at - left[1], at + 1 + right[1]
+                found = own[start:end]
+                if not named <= set(found):
+                    continue
+                differ = left[0] + right[0] + (words[i] != own[at])
+                data = " ".join(found).encode()
+                steps = SequenceMatcher(None, words, found, autojunk=False).get_opcodes() if differ else []
+                yield (1 - differ / len(words), len(self.alone.compress(data)) - len(compressor.compress(data)),
+                       range(at - left[2], at + 1 + right[2]), start, end, name, "; ".join(
+                           f"{' '.join(words[a:b])} -> {' '.join(found[c:d])}" for kind, a, b, c, d in steps if kind != "equal"))
 
     def scan(self, text: str) -> list[tuple[int, str, float, str]]:
         """(first character, notice, similarity, wording differences), one row per place."""
         lowered = text.lower()
         if not any(cue in lowered for cue in CUES):
             return []
-        found: dict[int, tuple[int, str, float, str]] = {}
-        for start, block in self.blocks(text):
-            if len(block) > 2 * self.longest:
-                continue  # more than twice the longest notice differs from any by more than the tolerance
-            if block not in self.known:
-                if len(self.known) > 100_000:
-                    self.known.clear()
-                self.known[block] = self.compare(block)
-            result = self.known[block]
-            if result and (start not in found or result[1] > found[start][2]):
-                found[start] = (start, *result)
-        return [found[k] for k in sorted(found)]
+        places = list(WORD.finditer(text))
+        own = [place[0].lower() for place in places]
+        hits = [hit for at, cue in _cues(own) for hit in self.compare(own, at, cue)]
+        found, taken = [], set()
+        for similarity, _, core, start, _, name, differences in sorted(hits, key=lambda hit: (-hit[0], -hit[1], hit[3])):
+            if taken.isdisjoint(core):
+                taken.update(core)
+                found.append((places[start].start(), name, similarity, differences))
+        return sorted(found)
 
 
 def license_notices(docs: DataFrame, notices: dict[str, str] | None = None) -> DataFrame:

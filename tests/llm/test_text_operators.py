@@ -146,6 +146,18 @@ def test_license_notices(spark, odd_docs, no_docs):
     assert licenses.license_notices(odd_docs).count() == licenses.license_notices(no_docs).count() == 0
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("This project is licensed under the Apache License, Version 2.0.", [(16, "Apache-2.0", "")]),
+    ("This project is licensed under the MIT License.", [(16, "MIT", "released -> licensed")]),
+    ("Some words; all code here is released under\nthe MIT License, as is the rest.", [(29, "MIT", "")]),
+    ("All rights reserved. Some words. All rights\nreserved.", [(0, "proprietary", ""), (33, "proprietary", "")]),
+    ("It was released under the new license.", []),
+])
+def test_notices_within_a_line(text, expected):
+    found = licenses.NoticeScanner(licenses.NOTICES).scan(text)
+    assert [(start, name, differences) for start, name, _, differences in found] == expected
+
+
 def test_benchmark_matches(spark, odd_docs, no_docs):
     item = " ".join(f"q{i}" for i in range(40))
     items = spark.createDataFrame([(1, item), (2, "short item"), (3, None), (4, ""), (5, item + " more"), (1, item)],
