@@ -158,6 +158,13 @@ def test_notices_within_a_line(text, expected):
     assert [(start, name, differences) for start, name, _, differences in found] == expected
 
 
+def test_notices_within_long_lines():
+    scanner, grant = licenses.NoticeScanner(licenses.NOTICES), licenses.NOTICES["MIT-grant"]
+    for before in ("Copyright (c) 2020 Example Inc. ", "word " * 500):
+        text = f"{before}{grant}, including without limitation the rights to use, copy, modify and merge it, {'word ' * 500}"
+        assert scanner.scan(text) == [(len(before), "MIT-grant", 1.0, "")]
+
+
 def test_benchmark_matches(spark, odd_docs, no_docs):
     item = " ".join(f"q{i}" for i in range(40))
     items = spark.createDataFrame([(1, item), (2, "short item"), (3, None), (4, ""), (5, item + " more"), (1, item)],
