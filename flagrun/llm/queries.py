@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagrun.llm import (backoff, decontamination, exact_names, licenses, near_duplicates, packing,
-                         pseudonyms, resampling, substrings, token_lengths)
+                         pseudonyms, resampling, substrings, token_files, token_lengths)
 from flagrun.llm.encoding import tokenizer_path
+from flagrun.session import scratch_path
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +66,10 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Importance weight of each document, and whether it is kept."""
     return resampling.resample(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' token ids written as ORC files, and a checksum of each document read back."""
+    path = scratch_path(spark, "token-files")
+    token_files.write_token_files(table(spark, folder, "documents"), path, token_files.tokenizer_path())
+    return token_files.checksums(token_files.read_token_files(spark, path))
