@@ -121,7 +121,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = files.groupBy("part").agg(F.sum("n_tokens").alias("size"))
     before = F.sum("size").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     starts = sizes.select("part", F.coalesce(before, F.lit(0)).alias("before"))
-    return files.join(starts, "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"),
+    # A short row per file is far less than the file list that every scan plans with.
+    return files.join(F.broadcast(starts), "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"),
                                              "n_tokens", "ids")
 
 
