@@ -12,6 +12,7 @@ from flagrun.operators.possessions import MatchAnalysis
 from flagrun.sources.tables import ROSTER_COUNTERS
 
 BOX_COUNTERS = [c for c in ROSTER_COUNTERS if c != "time_s"]
+BOX_COLUMNS = ["player", "team", "minutes", *BOX_COUNTERS, "support"]
 
 
 def _eligible_roster(analysis: MatchAnalysis) -> DataFrame:

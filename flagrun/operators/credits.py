@@ -61,7 +61,8 @@ def _plays(analysis: MatchAnalysis, with_joins: bool) -> DataFrame:
         "flaccids": F.when(hold < r.flaccid_cs, carrier),
         "handoffs": F.when(handoff, prev),
         "good_handoffs": F.when(handoff & (hold >= r.good_handoff_cs), prev),
-        "captures_off_handoffs": F.when(handoff & is_capture, carrier),
+        # The capturing player scores, even where pairing by position gives another carrier.
+        "captures_off_handoffs": F.when(handoff & is_capture, F.col("end_player")),
         "quick_returns": F.when((hold < r.flaccid_cs) & is_return, F.col("end_player")),
         "key_returns": F.when(key, F.col("_ret.end_player")),
         "returns_in_base": F.when(is_return & F.col("in_base"), F.col("end_player")),

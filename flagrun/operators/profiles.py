@@ -92,6 +92,21 @@ def _span_text(container, css_class: str):
     return strip_ws(unescape_html(strip_tags(inner)))
 
 
+def _up_to_closing_div(inside):
+    """What a div holds, given the text after its opening tag; divs within it are kept."""
+    tags, texts = (F.regexp_extract_all(inside, F.lit(r"(?is)(<div\b|</div\b|\A)(.*?)(?=<div\b|</div\b|\z)"), F.lit(g))
+                   for g in (1, 2))
+    step = lambda part: F.when(F.lower(part["tag"]) == "<div", 1).when(part["tag"] != "", -1).otherwise(0)
+
+    def add(done, part):
+        depth = F.when(done["depth"] > 0, done["depth"] + step(part)).otherwise(0)
+        return F.struct(depth.alias("depth"), F.when(depth > 0, F.concat(done["text"], part["tag"], part["text"]))
+                        .otherwise(done["text"]).alias("text"))
+
+    start = F.struct(F.lit(1).alias("depth"), F.lit("").alias("text"))
+    return F.aggregate(F.arrays_zip(tags.alias("tag"), texts.alias("text")), start, add)["text"]
+
+
 def _with_ratings(landed: DataFrame) -> DataFrame:
     """Profile pages with tier, skill and rank from the page's rated-mode row.
 
@@ -101,13 +116,14 @@ def _with_ratings(landed: DataFrame) -> DataFrame:
     gives ''.
     """
     rows = F.regexp_extract_all(F.col("body"), F.lit(_ROW), 1)
-    cells = F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELL), 1))
-    rated = F.filter(cells, lambda c: (F.size(c) >= 2)
-                     & strip_tags(F.element_at(c, 1)).contains(RATED_MODE))
-    second = F.try_element_at(F.try_element_at(rated, F.lit(1)), F.lit(2))
+    cells = F.filter(F.transform(rows, lambda r: F.regexp_extract_all(r, F.lit(_CELL), 1)), lambda c: F.size(c) >= 2)
+    # Character references are decoded in all first cells at once.
+    names = F.split(unescape_html(F.array_join(F.transform(cells, lambda c: strip_tags(c[0])), "\x00")), "\x00")
+    rated = F.nullif(F.array_position(F.transform(names, lambda n: n.contains(RATED_MODE)), True), F.lit(0))
+    second = F.try_element_at(F.try_element_at(cells, rated.cast("int")), F.lit(2))
     opening = class_pattern("div", "profile-tier-display")
     has_block = F.coalesce(second.rlike(opening), F.lit(False))
-    block = F.when(has_block, F.regexp_extract(second, opening + r"(.*?)(?:</div>|\z)", 1))
+    block = F.when(has_block, _up_to_closing_div(F.regexp_extract(second, opening + r"(.*)\z", 1)))
     out = landed.withColumn("block", block)
     fields = {c: F.coalesce(_span_text(F.col("block"), cls), F.lit(""))
               for c, cls in (("tier", "tier-badge"), ("skill", "skill-value"),

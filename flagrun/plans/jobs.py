@@ -1,28 +1,36 @@
 """End-to-end jobs that write: incremental ingest, streaming ingest, rating refresh, exports.
 
 Each job writes below a store folder it is given (or a fresh folder under the
-session's checkpoint root) and returns what it wrote, read back.  Writes are
-idempotent: history goes into ``run_id`` partitions with dynamic overwrite,
-and the cursor is stored only after the run's history is written.
+session's checkpoint root) and returns what it wrote, read back.  The ingests
+share a store of runs (:mod:`flagrun.sources.runs`): history rows, the outcome of
+every landed match and the next cursor become visible together, or not at all.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from flagrun.operators import boxscore, history, incremental, matches, profiles, reports
+from flagrun.operators import boxscore, history, incremental, profiles, reports
+from flagrun.operators.outcomes import OUTCOMES, classified, match_outcomes
 from flagrun.operators.possessions import MatchAnalysis
-from flagrun.session import scratch_path, stage_table
+from flagrun.session import stage_table
 from flagrun.sources import sinks
 from flagrun.sources.files import read_match_csvs, read_published_json, read_report_csv
-from flagrun.sources.tables import SCHEMAS, Tables
-from flagrun.streaming.intake import first_landings, landed_games_stream, path_exists
+from flagrun.sources.runs import Run, RunStore
+from flagrun.sources.tables import SCHEMAS, Tables, in_ranges
+from flagrun.streaming.intake import landed_games_stream
 
 HISTORY_COLUMNS = [f.name for f in SCHEMAS["history_rows"].fields]
+#: Stored rows also keep the roster slot they come from.
+HISTORY_ROWS = T.StructType([*SCHEMAS["history_rows"].fields, T.StructField("slot", T.IntegerType())])
+OUTCOME_ROWS = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("match_id", T.LongType()), ("landed_at", T.TimestampType()), ("outcome", T.StringType()),
+    ("reason", T.StringType()), ("player_rows", T.LongType()))])
 
 
-def history_rows_of(analysis: MatchAnalysis, run_id) -> DataFrame:
+def history_rows_of(analysis: MatchAnalysis, run_id, extra: tuple[str, ...] = ()) -> DataFrame:
     """Per-match player statistics shaped as history rows of one run."""
     stats = boxscore.match_player_stats(analysis)
     maps = analysis.context.select("match_id", F.coalesce("map_name", F.lit("Unknown Map"))
@@ -30,58 +38,120 @@ def history_rows_of(analysis: MatchAnalysis, run_id) -> DataFrame:
     return (stats.join(maps, "match_id")
             .withColumn("run_id", run_id.cast("bigint") if hasattr(run_id, "cast")
                         else F.lit(run_id).cast("bigint"))
-            .select(*HISTORY_COLUMNS))
+            .select(*HISTORY_COLUMNS, *extra))
 
 
-def _stored_history(spark: SparkSession, base: DataFrame, store: str) -> DataFrame:
-    path = f"{store}/history"
-    if path_exists(spark, path):
-        stored = spark.read.schema(SCHEMAS["history_rows"]).parquet(path)
-        return base.unionByName(stored.select(*HISTORY_COLUMNS))
-    return base
+def run_outcomes(tables: Tables, games: DataFrame | None = None) -> DataFrame:
+    """What would become of landed matches (all, unless given) in a run over the imported history."""
+    return match_outcomes(tables, tables.games if games is None else games, tables.history_rows)
 
 
-def _write_run(analysis: MatchAnalysis, run: int, store: str) -> DataFrame:
-    """Store one run's player rows and failures; return the failures, read back."""
-    sinks.write_history_run(history_rows_of(analysis, run), f"{store}/history")
-    failures = analysis.failures.withColumn("run_id", F.lit(run).cast("bigint"))
-    (failures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").parquet(f"{store}/failures"))
-    return (failures.sparkSession.read.schema(failures.schema).parquet(f"{store}/failures")
-            .where(F.col("run_id") == run))
+def publish_record(store: RunStore, run: Run, **record) -> None:
+    """The last step of every run."""
+    run.commit(**record)
+
+
+def ingest(tables: Tables, store: RunStore, games: DataFrame, with_rows: bool = True, **record) -> int:
+    """One run over landed ``games``: store what became of each match, and the new players' rows.
+
+    The logs are read for the matches' own id ranges only.  Nothing of the run is
+    visible before its record is published, as the last step.  Returns the run's number.
+    """
+    ranges = incremental.id_ranges(games)
+    run_id = _next_run(tables, store)
+    run = store.begin(run_id)
+    if ranges:
+        scoped = tables.for_match_ranges(ranges)
+        held = scoped.history_rows.select("match_id")
+        if with_rows:
+            held = held.unionByName(store.table("history", HISTORY_ROWS).where(in_ranges(ranges)).select("match_id"))
+        outcomes = run.write("outcomes", match_outcomes(scoped, games, held))
+        if with_rows:
+            # Matches whose logs are still missing bring no rows and stay out of history.
+            added = outcomes.where("outcome = 'added' and player_rows > 0").select("match_id")
+            analysis = MatchAnalysis(scoped, games=games.join(added, "match_id", "left_semi"))
+            run.write("history", history_rows_of(analysis, run_id, ("slot",)))
+            # The run's failed match ids also as plain text, one per line.
+            sinks.write_failures(outcomes.where("outcome = 'failed'"),
+                                 f"{store.path}/failed_ids/run_id={run_id}/attempt={run.attempt}")
+    publish_record(store, run, **record)
+    return run_id
+
+
+def _next_run(tables: Tables, store: RunStore) -> int:
+    """One past the newest run of the imported history and of the store, rows or not."""
+    imported = tables.history_rows.agg(F.max("run_id")).first()[0] or 0
+    return max([imported, *(r.run_id for r in store.records())]) + 1
+
+
+def _ingest_up_to(spark: SparkSession, tables: Tables, store: RunStore, last: int | None) -> int:
+    """One run over the landed matches from the stored cursor to ``last``; return its number."""
+    # A store that earlier runs wrote goes on from the cursor the last one left.
+    stored = read_published_json(spark, f"{store.path}/cursor", SCHEMAS["fetch_cursor"])
+    ends = [r.next_match_id for r in store.records() if r.next_match_id is not None]
+    ends += [r.next_match_id for r in stored.collect()]
+    first = max(ends) if ends else (tables.fetch_cursor.agg(F.max("next_match_id")).first()[0] or 0)
+    new = last is not None and last >= first
+    games = tables.games.where(F.col("match_id").between(first, last) if new else F.lit(False))
+    run_id = ingest(tables, store, games, first_match_id=first, last_match_id=last,
+                    next_match_id=last + 1 if new else first)
+    if new:
+        # For readers of the cursor alone; a run that stops before this has its end on record.
+        cursor = spark.createDataFrame([(last + 1,)], SCHEMAS["fetch_cursor"])
+        sinks.publish_json_table(cursor, f"{store.path}/cursor")
+    return run_id
 
 
 def ingest_new_matches(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
     """One incremental run: landed matches past the cursor become a new history run.
 
-    Steps: pick the batch between the cursor and the newest listed id; keep the
-    eligible matches no run holds yet; analyse them; append their player rows
-    as run ``max(run_id) + 1``; record the run's failures; then store the next
-    cursor.  Rerunning with the same inputs rewrites the same run.
+    The run takes the matches between the stored cursor and the newest listed id,
+    records what became of each, and appends the player rows of those it adds.  Its
+    end becomes the next cursor.  A run that stops halfway leaves nothing behind that
+    readers see, and the next one starts where it did.
     """
-    history = _stored_history(spark, tables.history_rows, store)
-    # A store that earlier runs wrote goes on from the cursor the last one left.
-    cursor = (read_published_json(spark, f"{store}/cursor", SCHEMAS["fetch_cursor"])
-              if path_exists(spark, f"{store}/cursor") else tables.fetch_cursor)
-    # Every per-match table is read for the batch's id range only.
-    lo, hi = incremental.batch_bounds(cursor, tables.web_landing)
-    scoped = tables.for_match_range(lo, hi)
-    batch = incremental.select_new_matches(scoped.games, cursor, tables.web_landing)
-    held = history.where(F.col("match_id").between(F.lit(lo), F.lit(hi)))
-    todo = incremental.unprocessed_new_matches(
-        batch, matches.eligible_matches(scoped.games, tables.arenas), held)
-    games = scoped.games.join(todo.select("match_id"), "match_id", "left_semi")
-    analysis = MatchAnalysis(scoped, games=games)
-    # The run's number is fixed first, for its rows and its failures alike.
-    run = history.agg(F.coalesce(F.max("run_id"), F.lit(0)) + 1).first()[0]
-    failures = _write_run(analysis, run, store)
-    # The run's failed match ids also as plain text, one per line.
-    sinks.write_failures(failures, f"{store}/failed_ids/run_id={run}")
-    # The cursor moves last, once the run is safely written.
-    sinks.publish_json_table(stage_table(incremental.advance_cursor(cursor, tables.web_landing),
-                                         "cursor"), f"{store}/cursor")
-    return (spark.read.schema(SCHEMAS["history_rows"]).parquet(f"{store}/history")
-            .where(F.col("run_id") == run).select(*HISTORY_COLUMNS))
+    runs = RunStore(spark, store)
+    newest = incremental.latest_match_id(tables.web_landing).agg(F.max("latest_match_id")).first()[0]
+    run_id = _ingest_up_to(spark, tables, runs, newest)
+    return runs.table("history", HISTORY_ROWS, run_id).select(*HISTORY_COLUMNS)
+
+
+def ingest_listings(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
+    """One run for every time the site's match list was fetched; return the log of runs.
+
+    Each run starts from the cursor that the one before it stored.
+    """
+    runs = RunStore(spark, store)
+    # One row per fetch of the list; the runs depend on each other, so they go one by one.
+    for listing in incremental.listings(tables.web_landing).orderBy("fetched_at").collect():
+        _ingest_up_to(spark, tables, runs, listing.last_match_id)
+    return run_log(runs)
+
+
+def run_log(store: RunStore) -> DataFrame:
+    """Per run, in order: its id range, the next cursor, and how many matches had each outcome."""
+    counts = store.table("outcomes", OUTCOME_ROWS).groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("landed"), *[F.count_if(F.col("outcome") == o).alias(o) for o in OUTCOMES])
+    numbers = store.spark.createDataFrame([(i, r.run_id) for i, r in enumerate(store.records(), 1)],
+                                          "run bigint, run_id bigint")
+    return (numbers.join(store.log(), "run_id").join(counts, "run_id", "left")
+            .select("run", "first_match_id", "last_match_id", "next_match_id",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("landed", "added", "failed", "known", "skipped")]))
+
+
+def backfill_history(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
+    """Append the matches that history lacks, wherever the cursor stands; return their rows.
+
+    Work is chosen by what history lacks, so matches that landed late, or whose logs
+    did, are found by the next backfill.  A second run finds nothing and adds nothing.
+    """
+    runs = RunStore(spark, store)
+    held = tables.history_rows.select("match_id").unionByName(
+        runs.table("history", HISTORY_ROWS).select("match_id"))
+    lacking = stage_table(classified(tables, tables.games, held).where(F.col("eligible") & ~F.col("known"))
+                          .select(*SCHEMAS["games"].names), "backfill")
+    return runs.table("history", HISTORY_ROWS, ingest(tables, runs, lacking))
 
 
 def append_run_to_history(spark: SparkSession, earlier: DataFrame, run_rows: DataFrame,
@@ -100,40 +170,49 @@ def append_run_to_history(spark: SparkSession, earlier: DataFrame, run_rows: Dat
     return earlier.unionByName(written.where(F.col("run_id") == run_id))
 
 
-def streaming_match_ingest(spark: SparkSession, tables: Tables, landing: str,
-                           store: str, pattern: str = "*.parquet") -> DataFrame:
-    """The ingest as a stream: each micro-batch of landed matches becomes a history run.
+def _stream_runs(spark: SparkSession, tables: Tables, landing: str, store: str, pattern: str,
+                 with_rows: bool, max_files_per_trigger: int | None) -> RunStore:
+    """Every micro-batch of landed match records as a run of the store.
 
-    Only eligible matches not yet held by any run are analysed; the run id is
-    derived from the stream's batch id, so a replayed batch rewrites its own
-    run instead of adding one.
+    A run's record names its batch.  After a stop the stream repeats its last batch at
+    most; if that batch is on record already, it is left alone.
     """
-    base_run = tables.history_rows.agg(F.coalesce(F.max("run_id"), F.lit(0))).first()[0]
+    runs = RunStore(spark, store)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        landed = first_landings(batch).select("match_id")
-        # The logs are read for the id range this micro-batch landed, not in full.
-        lo, hi = landed.agg(F.min("match_id"), F.max("match_id")).first()
-        if lo is None:
-            return
-        scoped = tables.for_match_range(lo, hi)
-        history = _stored_history(spark, tables.history_rows, store) \
-            .where(F.col("run_id") != base_run + 1 + batch_id) \
-            .where(F.col("match_id").between(F.lit(lo), F.lit(hi)))
-        fresh = (landed.join(history.select("match_id"), "match_id", "left_anti"))
-        # The match records are those that landed; the games table may not have them yet.
-        games = batch.join(fresh, "match_id", "left_semi")
-        _write_run(MatchAnalysis(scoped, games=games), base_run + 1 + batch_id, store)
-
-    query = (landed_games_stream(spark, landing, pattern).writeStream
-             .foreachBatch(write)
-             .option("checkpointLocation", f"{store}/checkpoint")
+        if all(r.batch_id != batch_id for r in runs.records()):
+            # The match records are those that landed; the games table may not have them yet.
+            ingest(tables, runs, batch, with_rows, batch_id=batch_id)
+
+    query = (landed_games_stream(spark, landing, pattern, max_files_per_trigger).writeStream
+             .foreachBatch(write).option("checkpointLocation", f"{runs.path}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if not path_exists(spark, f"{store}/history"):
-        return spark.createDataFrame([], SCHEMAS["history_rows"]).select(*HISTORY_COLUMNS)
-    return (spark.read.schema(SCHEMAS["history_rows"]).parquet(f"{store}/history")
-            .select(*HISTORY_COLUMNS))
+    return runs
+
+
+def streaming_match_ingest(spark: SparkSession, tables: Tables, landing: str, store: str,
+                           pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ingest as a stream: each micro-batch of landed matches becomes a history run.
+
+    Only eligible matches not yet held by any run are analysed.  Run it again after
+    more records have landed, or after a stop, and it goes on where it was.
+    """
+    runs = _stream_runs(spark, tables, landing, store, pattern, True, max_files_per_trigger)
+    return runs.table("history", HISTORY_ROWS).select(*HISTORY_COLUMNS)
+
+
+def stream_match_outcomes(spark: SparkSession, tables: Tables, landing: str, store: str,
+                          pattern: str = "*.parquet", max_files_per_trigger: int | None = None) -> DataFrame:
+    """A ledger of landed matches: what becomes of each when it meets the imported history.
+
+    A match that lands again is judged again, and its latest landing counts, in
+    whatever order the records arrive.
+    """
+    runs = _stream_runs(spark, tables, landing, store, pattern, False, max_files_per_trigger)
+    latest = F.max(F.struct("landed_at", "run_id", "outcome", "reason", "player_rows"))
+    return (runs.table("outcomes", OUTCOME_ROWS).groupBy("match_id").agg(latest.alias("o"))
+            .select("match_id", "o.outcome", "o.reason", "o.player_rows"))
 
 
 def store_new_batch_then_cursor(spark: SparkSession, tables: Tables, store: str) -> DataFrame:

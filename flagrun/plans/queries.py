@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from flagrun.functions.metrics import custom_ratios
 from flagrun.operators import (boxscore, credits, history, incremental, mapstats, matches,
-                               profiles, reports, timeline)
+                               profiles, reports, strength, timeline)
 from flagrun.operators.possessions import POSSESSION_COLUMNS, MatchAnalysis
 from flagrun.plans import jobs
 from flagrun.session import scratch_path, stage_table
@@ -198,6 +198,11 @@ def duo_win_rates(spark: SparkSession, folder: str) -> DataFrame:
     return history.duo_win_rates(_outcomes(spark, folder))
 
 
+def player_strength(spark: SparkSession, folder: str) -> DataFrame:
+    """Every player's rating from match results, allowing for team mates and opponents."""
+    return strength.player_strength(_outcomes(spark, folder)).select("player_key", "matches", "rating")
+
+
 def duplicate_run_matches(spark: SparkSession, folder: str) -> DataFrame:
     return history.duplicate_run_matches(Tables(spark, folder).history_rows)
 
@@ -418,6 +423,24 @@ def streaming_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
                                        scratch_path(spark, "stream-ingest"), "games.parquet")
 
 
+def match_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every landed match, kept by a stream over the landed records."""
+    return jobs.stream_match_outcomes(spark, Tables(spark, folder), folder,
+                                      scratch_path(spark, "outcomes"), "games.parquet")
+
+
+def ingest_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One ingest run for every fetch of the site's match list, and what each run did."""
+    return jobs.ingest_listings(spark, Tables(spark, folder), scratch_path(spark, "run-log"))
+
+
+def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Player rows of every accepted match that history lacks, late ones included."""
+    rows = jobs.backfill_history(spark, Tables(spark, folder), scratch_path(spark, "backfill"))
+    return rows.select("match_id", "slot", *boxscore.BOX_COLUMNS, "pups_available", "hold_against",
+                       "ndpops", "nrtags", "kf", *credits.COUNTERS, "map_name")
+
+
 def stream_landed_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming intake of landed match records: each id once, at its first landing."""
     store = scratch_path(spark, "intake")

@@ -30,6 +30,6 @@ UNION ALL SELECT match_id, carrier, 'flaccids' FROM p WHERE hold_cs < 200
 UNION ALL SELECT match_id, end_player, 'quick_returns' FROM p WHERE hold_cs < 200 AND end_kind = 'return'
 UNION ALL SELECT match_id, prev_carrier, 'handoffs' FROM p WHERE handoff
 UNION ALL SELECT match_id, prev_carrier, 'good_handoffs' FROM p WHERE handoff AND hold_cs >= 500
-UNION ALL SELECT match_id, carrier, 'captures_off_handoffs' FROM p WHERE handoff AND end_kind = 'capture'
+UNION ALL SELECT match_id, end_player, 'captures_off_handoffs' FROM p WHERE handoff AND end_kind = 'capture'
 UNION ALL SELECT match_id, returner, 'key_returns' FROM key_credit WHERE cap_cs - ret_cs < 300
 UNION ALL SELECT match_id, end_player, 'returns_in_base' FROM base_credit WHERE in_base

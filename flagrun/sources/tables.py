@@ -7,9 +7,10 @@ ids reach it as pushed predicates.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -82,16 +83,25 @@ class Tables:
     MATCH_TABLES = ("games", "roster", "flag_log", "splat_log", "history_rows")
 
     def for_match_range(self, lo: int, hi: int) -> "Tables":
-        """The same tables with the per-match ones limited to ids ``lo..hi``.
+        """The same tables with the per-match ones limited to ids ``lo..hi``."""
+        return self.for_match_ranges([(lo, hi)])
+
+    def for_match_ranges(self, ranges: list[tuple[int, int]]) -> "Tables":
+        """The same tables with the per-match ones limited to some ranges of ids.
 
         The bounds are literals, so the filter reaches each Parquet scan as a
-        pushed predicate and row groups outside the range are skipped.
+        pushed predicate and row groups outside all ranges are skipped.
         """
         scoped = Tables(self.spark, self.folder)
         for name in SCHEMAS:
             if name in self.__dict__:
                 setattr(scoped, name, self.__dict__[name])
         for name in self.MATCH_TABLES:
-            df = getattr(self, name)
-            setattr(scoped, name, df.where(F.col("match_id").between(F.lit(lo), F.lit(hi))))
+            setattr(scoped, name, getattr(self, name).where(in_ranges(ranges)))
         return scoped
+
+
+def in_ranges(ranges: list[tuple[int, int]]) -> Column:
+    """Whether ``match_id`` lies in one of the ranges, ends included."""
+    found = [F.col("match_id").between(F.lit(lo), F.lit(hi)) for lo, hi in ranges]
+    return reduce(or_, found) if found else F.lit(False)

@@ -113,7 +113,7 @@ def analyse(match, flag_rows, splat_rows, flags):
                     if p["hold_cs"] >= 500:
                         counters[q["carrier"]]["good_handoffs"] += 1
                     if p["end_kind"] == "capture":
-                        counters[p["carrier"]]["captures_off_handoffs"] += 1
+                        counters[p["end_player"]]["captures_off_handoffs"] += 1
             if p["end_kind"] == "capture":
                 rets = [r for r in by_side.get(other, [])
                         if r["end_kind"] == "return" and r["end_cs"] <= p["end_cs"]]

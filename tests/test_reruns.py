@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from flagrun.functions.clock import clock_cs
@@ -45,3 +46,13 @@ def test_ratings_come_from_inside_the_block(spark):
     linked = spark.createDataFrame([("p", "u")], "player string, url string")
     row = extract_profile_ratings(linked, pages).first()
     assert (row.tier, row.skill) == ("Gold", "")
+
+
+@pytest.mark.parametrize("mode", ["Ranked CTF (NA)", "Ranked&#32;CTF &#40;NA&#41;"])
+def test_ratings_behind_a_nested_block(spark, mode):
+    body = (f'<table><tr><td>Casual</td><td>x</td></tr><tr><td><b>{mode}</b></td><td><DIV class="profile-tier-display">'
+            '<div><div>!</div></div><span class="tier-badge">Gold</span><div class="x"><span class="skill-value">12</span>'
+            '</div></DIV><span class="rank-value">7</span></td></tr></table>')
+    pages = spark.createDataFrame([("u", dt.datetime(2025, 1, 1), 200, body)], SCHEMAS["web_landing"])
+    linked = spark.createDataFrame([("p", "u")], "player string, url string")
+    assert tuple(extract_profile_ratings(linked, pages).first()) == ("p", "Gold", "12", "")
