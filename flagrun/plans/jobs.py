@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flagrun.operators import boxscore, history, incremental, profiles, reports
+from flagrun.operators.matches import is_eligible, latest_landings
 from flagrun.operators.outcomes import OUTCOMES, classified, match_outcomes
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.session import stage_table
-from flagrun.sources import sinks
+from flagrun.sources import bulk, sinks
 from flagrun.sources.files import read_match_csvs, read_published_json, read_report_csv
 from flagrun.sources.runs import Run, RunStore
 from flagrun.sources.tables import SCHEMAS, Tables, in_ranges
@@ -252,6 +253,22 @@ def refresh_player_ratings(spark: SparkSession, tables: Tables, store: str) -> D
     return read_published_json(spark, f"{store}/ratings", SCHEMAS["rating_cache"])
 
 
+def import_bulk_files(spark: SparkSession, matches_path: str, maps_path: str) -> DataFrame:
+    """Matches and maps from bulk files: one row per match, from its latest landing, with its map."""
+    maps = bulk.read_bulk_maps(spark, maps_path).select("map_id", "map_name", F.size("tiles").cast("bigint").alias("grid_rows"))
+    eligible = is_eligible() & F.coalesce(F.col("grid_rows") >= 1, F.lit(False))
+    return (latest_landings(bulk.read_bulk_matches(spark, matches_path)).join(maps, "map_id", "left")
+            .select("match_id", "map_id", "time_limit", "group_id", "duration_s", "red_name", "blue_name",
+                    F.coalesce("map_name", F.lit("Unknown Map")).alias("map_name"), "grid_rows",
+                    eligible.alias("eligible")))
+
+
+def import_player_caches(spark: SparkSession, profiles_path: str, ratings_path: str) -> DataFrame:
+    """One directory of known players from the stored profile links and ratings."""
+    links = bulk.read_player_cache(spark, profiles_path, ["url"])
+    return links.join(bulk.read_player_cache(spark, ratings_path, ["tier", "skill", "rank"]), "player", "full_outer")
+
+
 def export_match_files(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
     """Write each analysed match's statistics as its own CSV folder, and the
     batch's combined rows (with match id and map name); return the combined rows

@@ -17,6 +17,7 @@ from flagrun.operators import (boxscore, credits, history, incremental, mapstats
 from flagrun.operators.possessions import POSSESSION_COLUMNS, MatchAnalysis
 from flagrun.plans import jobs
 from flagrun.session import scratch_path, stage_table
+from flagrun.sources import bulk
 from flagrun.streaming import intake
 from flagrun.sources.tables import Tables
 
@@ -452,6 +453,22 @@ def refresh_player_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.refresh_player_ratings(spark, Tables(spark, folder), scratch_path(spark, "ratings"))
 
 
+def import_bulk_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed matches and the maps, written as bulk JSON files and loaded from them."""
+    t, store = Tables(spark, folder), scratch_path(spark, "bulk")
+    bulk.write_bulk_matches(t.games, f"{store}/matches")
+    bulk.write_bulk_maps(t.arenas, f"{store}/maps")
+    return jobs.import_bulk_files(spark, f"{store}/matches", f"{store}/maps")
+
+
+def import_player_caches(spark: SparkSession, folder: str) -> DataFrame:
+    """Both player caches, written as JSON objects keyed by name and loaded into one directory."""
+    t, store = Tables(spark, folder), scratch_path(spark, "caches")
+    bulk.write_player_cache(t.profile_cache, f"{store}/profiles")
+    bulk.write_player_cache(t.rating_cache, f"{store}/ratings")
+    return jobs.import_player_caches(spark, f"{store}/profiles", f"{store}/ratings")
+
+
 def export_match_files(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_match_files(spark, Tables(spark, folder), scratch_path(spark, "export"))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flagrun.sources.tables import SCHEMAS
@@ -22,51 +21,22 @@ MATCH_RECORD = T.StructType(
        T.StructField("splats", T.ArrayType(T.StructType(
            [f for f in SCHEMAS["splat_log"].fields if f.name != "match_id"])))])
 
-# Fields of one match in a bulk file keyed by match id.
-_BULK_MATCH = ("struct<timeLimit:double,group:string,mapId:bigint,duration:bigint,"
-               "teamRed:string,teamBlue:string>")
-
-
-def read_bulk_matches(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON objects ``{match_id: {timeLimit, group, mapId, ...}}``, one per file.
-
-    Files are read whole and in parallel.  An absent ``group`` key becomes ''
-    (a public game) while an explicit null stays null, so the eligibility rule
-    can tell them apart.
-    """
-    raw = spark.read.text(path, wholetext=True)
-    entries = raw.select(F.explode(F.from_json("value", "map<string,string>")).alias("id", "js"))
-    keys = F.json_object_keys("js")
-    rec = F.from_json("js", _BULK_MATCH)
-    group = F.when(F.array_contains(keys, "group"), rec.group).otherwise(F.lit(""))
-    return entries.select(
-        F.col("id").cast("bigint").alias("match_id"), rec.mapId.alias("map_id"),
-        rec.timeLimit.alias("time_limit"), group.alias("group_id"),
-        rec.duration.alias("duration_s"), rec.teamRed.alias("red_name"),
-        rec.teamBlue.alias("blue_name"))
-
-
-def read_bulk_maps(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON objects ``{map_id: {name, tiles}}`` into the map dimension."""
-    raw = spark.read.text(path, wholetext=True)
-    entries = raw.select(F.explode(F.from_json("value", "map<string,string>")).alias("id", "js"))
-    rec = F.from_json("js", "struct<name:string,tiles:array<array<int>>>")
-    return entries.select(F.col("id").cast("bigint").alias("map_id"),
-                          rec["name"].alias("map_name"), rec["tiles"].alias("tiles"))
-
-
 def _fs(spark: SparkSession, path: str):
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read JSON Lines written by :func:`flagrun.sources.sinks.write_json_table`.
 
     A missing path reads as an empty table of the given schema.
     """
-    fs, hpath = _fs(spark, path)
-    if not fs.exists(hpath):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(path)
 

@@ -16,18 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flagrun.sources.files import path_exists
 from flagrun.sources.tables import SCHEMAS
 
 MATCH_TABLE_COLUMNS = ["match_id", "map_id", "time_limit", "group_id", "duration_s",
                        "first_landed_at"]
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def first_landings(batch: DataFrame, at: str = "landed_at") -> DataFrame:
     """One row per match id, from its earliest landing by column ``at``."""
     first = F.min(F.struct(F.col(at).alias("landed_at"), "map_id", "time_limit", "group_id", "duration_s"))

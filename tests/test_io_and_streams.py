@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagrun.operators import boxscore, matches
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.plans import jobs
-from flagrun.sources import files, sinks
+from flagrun.sources import bulk, files, sinks
 from flagrun.sources.tables import SCHEMAS, Tables
 from flagrun.streaming import intake
 
@@ -35,13 +35,13 @@ def test_json_table_round_trip_and_absent_path(spark):
 
 
 def test_bulk_match_json_keeps_absent_group_apart_from_null(spark):
-    # made-up bulk records: one without a group key, one with an explicit null
+    # made-up bulk records: without a group key, with an explicit null, and with an empty one
     path = scratch() + "/bulk.json"
     with open(path, "w") as fh:
-        json.dump({"11": {"timeLimit": 8, "mapId": 3}, "12": {"timeLimit": 8, "group": None,
-                                                             "mapId": 3}}, fh)
-    got = {r["match_id"]: r["group_id"] for r in files.read_bulk_matches(spark, path).collect()}
-    assert got == {11: "", 12: None}
+        json.dump({"11": {"timeLimit": 8, "mapId": 3}, "12": {"timeLimit": 8, "group": None, "mapId": 3},
+                   "13": {"group": ""}}, fh)
+    got = {r["match_id"]: r["group_id"] for r in bulk.read_bulk_matches(spark, path).collect()}
+    assert got == {11: None, 12: "null", 13: ""}
 
 
 def test_fixed_width_alignment(spark):
@@ -175,5 +175,5 @@ def test_bulk_maps_read_names_and_tiles(spark):
     path = scratch() + "/maps.json"
     with open(path, "w") as fh:
         json.dump({"3": {"name": "Tiny", "tiles": [[0, 40], [30, 0]]}, "4": {"tiles": []}}, fh)
-    got = {r["map_id"]: (r["map_name"], r["tiles"]) for r in files.read_bulk_maps(spark, path).collect()}
+    got = {r["map_id"]: (r["map_name"], r["tiles"]) for r in bulk.read_bulk_maps(spark, path).collect()}
     assert got == {3: ("Tiny", [[0, 40], [30, 0]]), 4: (None, [])}
