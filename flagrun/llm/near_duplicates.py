@@ -5,8 +5,9 @@ the region of the pivot it holds.  Combining a few orders gives small regions, a
 many such divisions laid over each other replicate documents near a border: two at
 similarity 0.8 share no region with a chance below one in a billion.  A region is
 then joined around one of its documents after another.  Distances to the last one
-bound all others by the triangle inequality, so most pairs are never compared, and
-documents that are already linked are not compared again.
+bound all others by the triangle inequality, and so does the number of shingles that a
+document shares with any other; most pairs are never compared, and documents that are
+already linked are not compared again.
 """
 
 from __future__ import annotations
@@ -86,22 +87,35 @@ def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                         (100 * F.col("common") >= PERCENT * F.col("union")).alias("linked"))
 
 
-def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """(node, component) for all linked members (region, unit, n_shingles); None without links.
+def _shared_sizes(sets: DataFrame) -> DataFrame:
+    """(unit, common): how many of a unit's shingles any other unit has too."""
+    owners = sets.select("unit", F.explode("shingles").alias("shingle")).groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("units"), F.min("unit").alias("unit"))
+    own = owners.where("units = 1").groupBy("unit").agg(F.count(F.lit(1)).alias("own"))
+    return sets.select("unit", F.size("shingles").alias("n")).join(own, "unit", "left").select(
+        "unit", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
+def _join_regions(members: DataFrame, sets: DataFrame, regions_of: DataFrame) -> DataFrame | None:
+    """(node, component) for all linked members (region, unit, n_shingles, common); None without links.
 
     Every step compares a region's members with some of them, its pivots, which then
-    leave: one at first, which settles regions of copies, then eight, and 64 times as
-    many in each later step.  Left out are members of the pivot's own group, those too small
-    or large for it, and those whose distances to the first pivot are too far apart.
+    leave: one at first, the one that shares most of its shingles with others, then eight,
+    and 64 times as many in each later step.  Left out are members of the pivot's own group,
+    those too small or large for it, those that share too few shingles with anyone, and those
+    whose distances to the first pivot are too far apart.  After the first step, two members
+    of several regions are only compared in the first that holds both.
     """
     reach = 1 - PERCENT / 100 + 1e-9
-    members = members.select("*", F.col("unit").alias("component"), F.lit(None).cast("double").alias("gap"))
+    members = members.select("*", F.col("unit").alias("component"))
     links = groups = None
     pivots_at_once = 1
     while True:
+        first_step = pivots_at_once == 1
+        own_part = 1 - F.col("common") / F.col("n_shingles")
         pivots = stage_table(members.groupBy(
             "region", F.pmod(F.xxhash64("unit"), F.lit(pivots_at_once)).alias("turn")).agg(
-            F.min(F.struct("unit", "n_shingles", "component", "gap")).alias("p"),
+            F.min(F.struct(own_part.alias("own"), *[c for c in members.columns if c != "region"])).alias("p"),
             F.min("component").alias("low"), F.max("component").alias("high")), "pivots")
         # Regions whose members are all in one group are done.
         unsettled = stage_table(pivots.groupBy("region").agg(F.min("low").alias("low"), F.max("high").alias("high"))
@@ -110,10 +124,14 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             return groups
         pivots = pivots.join(unsettled, "region").select("region", "p")
         members = stage_table(members.join(unsettled, "region"), "members")
+        sizes = F.col("n_shingles") + F.col("p.n_shingles")
         small, large = F.least("n_shingles", "p.n_shingles"), F.greatest("n_shingles", "p.n_shingles")
-        pairs = members.join(pivots, "region").where(
-            (F.col("component") != F.col("p.component")) & (100 * small >= PERCENT * large)
-            & F.coalesce(F.abs(F.col("gap") - F.col("p.gap")) <= reach, F.lit(True)))
+        able = ((F.col("component") != F.col("p.component")) & (100 * small >= PERCENT * large)
+                & ((100 + PERCENT) * F.least("common", "p.common") >= PERCENT * sizes))
+        if not first_step:
+            able = (able & F.coalesce(F.abs(F.col("gap") - F.col("p.gap")) <= reach, F.lit(True))
+                    & (F.array_min(F.array_intersect("regions", "p.regions")) == F.col("region")))
+        pairs = members.join(pivots, "region").where(able)
         compared = stage_table(_compare(pairs.select(
             F.greatest("unit", "p.unit").alias("unit"), F.least("unit", "p.unit").alias("pivot")).distinct(), sets),
             "compared")
@@ -123,16 +141,18 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             links = new if links is None else links.unionByName(new)
             groups = components(links)
         rest = members.join(pivots.select("region", F.col("p.unit").alias("unit")), ["region", "unit"], "left_anti")
-        if pivots_at_once == 1:
+        if first_step:
+            gaps = compared.select("unit", "pivot", F.col("distance").alias("gap"))
+            either = gaps.unionByName(gaps.select(F.col("pivot").alias("unit"), F.col("unit").alias("pivot"), "gap"))
             first = pivots.select("region", F.col("p.unit").alias("pivot"))
-            rest = (rest.drop("gap").join(first, "region")
-                    .join(compared.select("unit", "pivot", F.col("distance").alias("gap")), ["unit", "pivot"], "left"))
+            rest = (rest.join(first, "region").join(either, ["unit", "pivot"], "left").drop("pivot")
+                    .join(regions_of, "unit"))
         if merging:
             named = groups.select(F.col("node").alias("unit"), F.col("component").alias("group"))
             rest = (rest.join(named, "unit", "left")
-                    .withColumn("component", F.coalesce("group", "component")))
-        members = stage_table(rest.select("region", "unit", "n_shingles", "component", "gap"), "members")
-        pivots_at_once *= 8 if pivots_at_once == 1 else 64
+                    .withColumn("component", F.coalesce("group", "component")).drop("group"))
+        members = stage_table(rest, "members")
+        pivots_at_once *= 8 if first_step else 64
 
 
 def duplicate_components(docs: DataFrame) -> DataFrame:
@@ -157,7 +177,11 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     members = stage_table(cells.join(stage_table(shared.select("region"), "shared-regions"), "region"), "members")
     sets = stage_table(docs.join(members.select(F.col("unit").alias("doc_id")).distinct(), "doc_id")
                        .select("doc_id", "text").mapInArrow(_sets, "unit long, shingles array<long>"), "shingle-sets")
-    groups = _join_regions(members, sets)
+    shared_sizes = stage_table(_shared_sizes(sets), "shared-sizes")
+    # A document that shares too little with all others together links with none.
+    members = stage_table(members.join(shared_sizes, "unit").where(100 * F.col("common") >= PERCENT * F.col("n_shingles")),
+                          "members")
+    groups = _join_regions(members, sets, member_of.where("regions is not null").select("unit", "regions"))
     if groups is None:
         return member_of.select("doc_id", "n_shingles", F.col("unit").alias("component_id"))
     return member_of.join(groups.withColumnRenamed("node", "unit"), "unit", "left").select(
