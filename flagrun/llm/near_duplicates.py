@@ -96,8 +96,8 @@ def _shared_sizes(sets: DataFrame) -> DataFrame:
         "unit", (F.col("n") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
-def _join_regions(members: DataFrame, sets: DataFrame, regions_of: DataFrame) -> DataFrame | None:
-    """(node, component) for all linked members (region, unit, n_shingles, common); None without links.
+def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
+    """(node, component) for all linked members (region, unit, n_shingles, common, regions); None without links.
 
     Every step compares a region's members with some of them, its pivots, which then
     leave: one at first, the one that shares most of its shingles with others, then eight,
@@ -113,9 +113,10 @@ def _join_regions(members: DataFrame, sets: DataFrame, regions_of: DataFrame) ->
     while True:
         first_step = pivots_at_once == 1
         own_part = 1 - F.col("common") / F.col("n_shingles")
+        known = [c for c in members.columns if c != "region" and not (first_step and c == "regions")]
         pivots = stage_table(members.groupBy(
             "region", F.pmod(F.xxhash64("unit"), F.lit(pivots_at_once)).alias("turn")).agg(
-            F.min(F.struct(own_part.alias("own"), *[c for c in members.columns if c != "region"])).alias("p"),
+            F.min(F.struct(own_part.alias("own"), *known)).alias("p"),
             F.min("component").alias("low"), F.max("component").alias("high")), "pivots")
         # Regions whose members are all in one group are done.
         unsettled = stage_table(pivots.groupBy("region").agg(F.min("low").alias("low"), F.max("high").alias("high"))
@@ -145,8 +146,7 @@ def _join_regions(members: DataFrame, sets: DataFrame, regions_of: DataFrame) ->
             gaps = compared.select("unit", "pivot", F.col("distance").alias("gap"))
             either = gaps.unionByName(gaps.select(F.col("pivot").alias("unit"), F.col("unit").alias("pivot"), "gap"))
             first = pivots.select("region", F.col("p.unit").alias("pivot"))
-            rest = (rest.join(first, "region").join(either, ["unit", "pivot"], "left").drop("pivot")
-                    .join(regions_of, "unit"))
+            rest = (rest.join(first, "region").join(either, ["unit", "pivot"], "left").drop("pivot"))
         if merging:
             named = groups.select(F.col("node").alias("unit"), F.col("component").alias("group"))
             rest = (rest.join(named, "unit", "left")
@@ -174,14 +174,16 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
 
     cells = member_of.select("unit", "n_shingles", F.explode("regions").alias("region"))
     shared = cells.groupBy("region").agg(F.min("unit").alias("a"), F.max("unit").alias("b")).where("a < b")
-    members = stage_table(cells.join(stage_table(shared.select("region"), "shared-regions"), "region"), "members")
-    sets = stage_table(docs.join(members.select(F.col("unit").alias("doc_id")).distinct(), "doc_id")
+    regions = stage_table(shared.select("region"), "shared-regions")
+    members = stage_table(cells.join(regions, "region").select("unit").distinct(), "units-in-regions")
+    sets = stage_table(docs.join(members.withColumnRenamed("unit", "doc_id"), "doc_id")
                        .select("doc_id", "text").mapInArrow(_sets, "unit long, shingles array<long>"), "shingle-sets")
-    shared_sizes = stage_table(_shared_sizes(sets), "shared-sizes")
     # A document that shares too little with all others together links with none.
-    members = stage_table(members.join(shared_sizes, "unit").where(100 * F.col("common") >= PERCENT * F.col("n_shingles")),
-                          "members")
-    groups = _join_regions(members, sets, member_of.where("regions is not null").select("unit", "regions"))
+    able = (member_of.where("regions is not null").select("unit", "n_shingles", "regions")
+            .join(stage_table(_shared_sizes(sets), "shared-sizes"), "unit")
+            .where(100 * F.col("common") >= PERCENT * F.col("n_shingles")))
+    groups = _join_regions(stage_table(able.withColumn("region", F.explode("regions")).join(regions, "region"), "members"),
+                           sets)
     if groups is None:
         return member_of.select("doc_id", "n_shingles", F.col("unit").alias("component_id"))
     return member_of.join(groups.withColumnRenamed("node", "unit"), "unit", "left").select(
