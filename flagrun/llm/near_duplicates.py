@@ -77,13 +77,14 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Jaccard distance of each pair (unit, pivot), and whether the two link."""
+    """Shared shingles and Jaccard distance of each pair (unit, pivot), and whether the two link."""
     both = (pairs.join(sets, "unit")
             .join(sets.select(F.col("unit").alias("pivot"), F.col("shingles").alias("others")), "pivot"))
     common = F.size(F.array_intersect("shingles", "others"))
     sized = both.select("unit", "pivot", common.alias("common"),
                         (F.size("shingles") + F.size("others") - common).alias("union"))
-    return sized.select("unit", "pivot", (1 - F.col("common") / F.col("union")).alias("distance"),
+    return sized.select("unit", "pivot", F.col("common").alias("shared"),
+                        (1 - F.col("common") / F.col("union")).alias("distance"),
                         (100 * F.col("common") >= PERCENT * F.col("union")).alias("linked"))
 
 
@@ -124,13 +125,21 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
         if unsettled.isEmpty():
             return groups
         pivots = pivots.join(unsettled, "region").select("region", "p")
-        members = stage_table(members.join(unsettled, "region"), "members")
+        chosen = pivots.select("region", F.col("p.unit").alias("unit"), F.lit(True).alias("is_pivot"))
+        members = stage_table(members.join(unsettled, "region").join(chosen, ["region", "unit"], "left"), "members")
         sizes = F.col("n_shingles") + F.col("p.n_shingles")
         small, large = F.least("n_shingles", "p.n_shingles"), F.greatest("n_shingles", "p.n_shingles")
         able = ((F.col("component") != F.col("p.component")) & (100 * small >= PERCENT * large)
-                & ((100 + PERCENT) * F.least("common", "p.common") >= PERCENT * sizes))
+                & ((100 + PERCENT) * F.least("common", "p.common") >= PERCENT * sizes)
+                # Two pivots meet once.
+                & (F.col("is_pivot").isNull() | (F.col("unit") < F.col("p.unit"))))
         if not first_step:
-            able = (able & F.coalesce(F.abs(F.col("gap") - F.col("p.gap")) <= reach, F.lit(True))
+            # Two members share what both share with the first pivot at most, and of the rest what others have too.
+            most = F.least("shared", "p.shared") + F.least(F.col("common") - F.col("shared"),
+                                                           F.col("p.common") - F.col("p.shared"))
+            measured = F.col("shared").isNotNull() & F.col("p.shared").isNotNull()
+            able = (able & (~measured | ((100 + PERCENT) * most >= PERCENT * sizes))
+                    & F.coalesce(F.abs(F.col("gap") - F.col("p.gap")) <= reach, F.lit(True))
                     & (F.array_min(F.array_intersect("regions", "p.regions")) == F.col("region")))
         pairs = members.join(pivots, "region").where(able)
         compared = stage_table(_compare(pairs.select(
@@ -141,10 +150,10 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
         if merging:
             links = new if links is None else links.unionByName(new)
             groups = components(links)
-        rest = members.join(pivots.select("region", F.col("p.unit").alias("unit")), ["region", "unit"], "left_anti")
+        rest = members.where("is_pivot is null").drop("is_pivot")
         if first_step:
-            gaps = compared.select("unit", "pivot", F.col("distance").alias("gap"))
-            either = gaps.unionByName(gaps.select(F.col("pivot").alias("unit"), F.col("unit").alias("pivot"), "gap"))
+            gaps = compared.select("unit", "pivot", "shared", F.col("distance").alias("gap"))
+            either = gaps.union(gaps.select("pivot", "unit", "shared", "gap"))
             first = pivots.select("region", F.col("p.unit").alias("pivot"))
             rest = (rest.join(first, "region").join(either, ["unit", "pivot"], "left").drop("pivot"))
         if merging:
