@@ -17,7 +17,7 @@ from flagrun.operators.matches import is_eligible, latest_landings
 from flagrun.operators.outcomes import OUTCOMES, classified, match_outcomes
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.session import stage_table
-from flagrun.sources import bulk, sinks
+from flagrun.sources import bulk, published, sinks
 from flagrun.sources.files import read_match_csvs, read_published_json, read_report_csv
 from flagrun.sources.runs import Run, RunStore
 from flagrun.sources.tables import SCHEMAS, Tables, in_ranges
@@ -269,6 +269,13 @@ def import_player_caches(spark: SparkSession, profiles_path: str, ratings_path:
     return links.join(bulk.read_player_cache(spark, ratings_path, ["tier", "skill", "rank"]), "player", "full_outer")
 
 
+def import_published_csvs(spark: SparkSession, match_files: str, master: str) -> DataFrame:
+    """One history from a folder of published match files and a master file, with each row's source."""
+    single = published.read_match_files(spark, match_files).withColumn("map_name", F.lit(None).cast("string"))
+    return (single.select(F.lit("match_file").alias("source"), "*")
+            .unionByName(published.read_master_csv(spark, master).select(F.lit("master").alias("source"), "*")))
+
+
 def export_match_files(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
     """Write each analysed match's statistics as its own CSV folder, and the
     batch's combined rows (with match id and map name); return the combined rows

@@ -17,7 +17,7 @@ from flagrun.operators import (boxscore, credits, history, incremental, mapstats
 from flagrun.operators.possessions import POSSESSION_COLUMNS, MatchAnalysis
 from flagrun.plans import jobs
 from flagrun.session import scratch_path, stage_table
-from flagrun.sources import bulk
+from flagrun.sources import bulk, published
 from flagrun.streaming import intake
 from flagrun.sources.tables import Tables
 
@@ -469,6 +469,15 @@ def import_player_caches(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.import_player_caches(spark, f"{store}/profiles", f"{store}/ratings")
 
 
+def import_published_csvs(spark: SparkSession, folder: str) -> DataFrame:
+    """The history written as published, its newest run as match files, and loaded from these files."""
+    earlier, newest, _ = incremental.split_newest_run(Tables(spark, folder).history_rows)
+    store = scratch_path(spark, "published")
+    published.write_match_files(newest, f"{store}/matches")
+    published.write_master_csv(earlier, f"{store}/master")
+    return jobs.import_published_csvs(spark, f"{store}/matches", f"{store}/master")
+
+
 def export_match_files(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.export_match_files(spark, Tables(spark, folder), scratch_path(spark, "export"))
 
