@@ -98,14 +98,14 @@ def _shared_sizes(sets: DataFrame) -> DataFrame:
 
 
 def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
-    """(node, component) for all linked members (region, unit, n_shingles, common, regions); None without links.
+    """(node, component) for all linked members (region, unit, n_shingles, common); None without links.
 
     Every step compares a region's members with some of them, its pivots, which then
     leave: one at first, the one that shares most of its shingles with others, then eight,
     and 64 times as many in each later step.  Left out are members of the pivot's own group,
     those too small or large for it, those that share too few shingles with anyone, and those
-    whose distances to the first pivot are too far apart.  After the first step, two members
-    of several regions are only compared in the first that holds both.
+    whose distances to the first pivot are too far apart.  After the first step, regions with
+    the same pivot become one.
     """
     reach = 1 - PERCENT / 100 + 1e-9
     members = members.select("*", F.col("unit").alias("component"))
@@ -114,7 +114,7 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
     while True:
         first_step = pivots_at_once == 1
         own_part = 1 - F.col("common") / F.col("n_shingles")
-        known = [c for c in members.columns if c != "region" and not (first_step and c == "regions")]
+        known = [c for c in members.columns if c != "region"]
         pivots = stage_table(members.groupBy(
             "region", F.pmod(F.xxhash64("unit"), F.lit(pivots_at_once)).alias("turn")).agg(
             F.min(F.struct(own_part.alias("own"), *known)).alias("p"),
@@ -139,8 +139,7 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
                                                            F.col("p.common") - F.col("p.shared"))
             measured = F.col("shared").isNotNull() & F.col("p.shared").isNotNull()
             able = (able & (~measured | ((100 + PERCENT) * most >= PERCENT * sizes))
-                    & F.coalesce(F.abs(F.col("gap") - F.col("p.gap")) <= reach, F.lit(True))
-                    & (F.array_min(F.array_intersect("regions", "p.regions")) == F.col("region")))
+                    & F.coalesce(F.abs(F.col("gap") - F.col("p.gap")) <= reach, F.lit(True)))
         pairs = members.join(pivots, "region").where(able)
         compared = stage_table(_compare(pairs.select(
             F.greatest("unit", "p.unit").alias("unit"), F.least("unit", "p.unit").alias("pivot")).distinct(), sets),
@@ -155,7 +154,8 @@ def _join_regions(members: DataFrame, sets: DataFrame) -> DataFrame | None:
             gaps = compared.select("unit", "pivot", "shared", F.col("distance").alias("gap"))
             either = gaps.union(gaps.select("pivot", "unit", "shared", "gap"))
             first = pivots.select("region", F.col("p.unit").alias("pivot"))
-            rest = (rest.join(first, "region").join(either, ["unit", "pivot"], "left").drop("pivot"))
+            rest = (rest.join(first, "region").drop("region").distinct()
+                    .join(either, ["unit", "pivot"], "left").withColumnRenamed("pivot", "region"))
         if merging:
             named = groups.select(F.col("node").alias("unit"), F.col("component").alias("group"))
             rest = (rest.join(named, "unit", "left")
@@ -191,8 +191,8 @@ def duplicate_components(docs: DataFrame) -> DataFrame:
     able = (member_of.where("regions is not null").select("unit", "n_shingles", "regions")
             .join(stage_table(_shared_sizes(sets), "shared-sizes"), "unit")
             .where(100 * F.col("common") >= PERCENT * F.col("n_shingles")))
-    groups = _join_regions(stage_table(able.withColumn("region", F.explode("regions")).join(regions, "region"), "members"),
-                           sets)
+    dealt = able.select("unit", "n_shingles", "common", F.explode("regions").alias("region")).join(regions, "region")
+    groups = _join_regions(stage_table(dealt, "members"), sets)
     if groups is None:
         return member_of.select("doc_id", "n_shingles", F.col("unit").alias("component_id"))
     return member_of.join(groups.withColumnRenamed("node", "unit"), "unit", "left").select(
