@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flagrun.functions.metrics import ratio
 from flagrun.functions.text import career_key
 from flagrun.rules import DEFAULT_RULES, Rules
+from flagrun.sources.tables import HISTORY_COUNTERS
 
 
 def clean_history(history: DataFrame) -> DataFrame:
@@ -131,6 +133,25 @@ def duo_win_rates(outcomes: DataFrame) -> DataFrame:
             .withColumn("win_pct", F.col("wins") / F.col("games")))
 
 
+def win_factors(outcomes: DataFrame) -> DataFrame:
+    """For each counter: matches in which one team had more of it, and how often that team won.
+
+    Only matches of red against blue count.  Power-ups available are left out, since both
+    teams share them.  Every counter has a row, also if no match counts.
+    """
+    counters = [c for c in HISTORY_COUNTERS if c != "pups_available"]
+    side = F.when(F.col("team_key") == "red", 1).when(F.col("team_key") == "blue", -1)
+    ahead = (outcomes.withColumn("side", side).groupBy("match_id")
+             .agg(F.every(F.col("side").isNotNull()).alias("coloured"),
+                  F.max(F.when(F.col("winner") == "red", 1).otherwise(-1)).alias("won"),
+                  *[F.signum(F.sum(F.col(c) * F.col("side"))).alias(c) for c in counters])
+             .where("coloured"))
+    counts = ahead.agg(F.array(*[
+        F.struct(F.lit(c).alias("statistic"), F.count_if(F.col(c) != 0).alias("matches"),
+                 F.count_if(F.col(c) == F.col("won")).alias("wins")) for c in counters]).alias("counts"))
+    return counts.select(F.inline("counts")).withColumn("win_pct", ratio("wins", "matches"))
+
+
 def duplicate_run_matches(history: DataFrame) -> DataFrame:
     """Match ids held under more than one run."""
     per_run = history.groupBy("match_id", "run_id").agg(F.count(F.lit(1)).alias("rows"))

@@ -155,6 +155,44 @@ def backfill_history(spark: SparkSession, tables: Tables, store: str) -> DataFra
     return runs.table("history", HISTORY_ROWS, ingest(tables, runs, lacking))
 
 
+def reprocess_history(spark: SparkSession, tables: Tables, store: str) -> DataFrame:
+    """Recompute the matches that history holds from their landed logs; return the corrected history.
+
+    The new rows are stored as a run of corrections.  Until its record is published, as
+    the last step, readers see the old rows; from then on they see the new ones instead.
+    Matches that bring no row, such as those whose logs are missing, keep their old rows.
+    """
+    runs = RunStore(spark, store)
+    held = imported_and_stored(tables, runs).select("match_id")
+    games = stage_table(tables.games.join(held, "match_id", "left_semi"), "reprocess")
+    run_id = _next_run(tables, runs)
+    run = runs.begin(run_id)
+    ranges = incremental.id_ranges(games)
+    if ranges:
+        analysis = MatchAnalysis(tables.for_match_ranges(ranges), games=games)
+        run.write("corrections", history_rows_of(analysis, run_id, ("slot",)))
+    publish_record(runs, run)
+    return corrected_history(tables, runs)
+
+
+def imported_and_stored(tables: Tables, store: RunStore) -> DataFrame:
+    """The imported history and the rows that the store's ingest runs added."""
+    return tables.history_rows.unionByName(store.table("history", HISTORY_ROWS).select(*HISTORY_COLUMNS))
+
+
+def corrected_history(tables: Tables, store: RunStore) -> DataFrame:
+    """The whole history, with ``reprocessed`` rows in place of those they correct.
+
+    A match that was corrected more than once has the rows of its newest correction.
+    """
+    corrections = store.table("corrections", HISTORY_ROWS).select(*HISTORY_COLUMNS)
+    newest = corrections.groupBy("match_id").agg(F.max("run_id").alias("run_id"))
+    return (imported_and_stored(tables, store).join(newest.select("match_id"), "match_id", "left_anti")
+            .select(*HISTORY_COLUMNS, F.lit(False).alias("reprocessed"))
+            .unionByName(corrections.join(newest, ["match_id", "run_id"], "left_semi")
+                         .select(*HISTORY_COLUMNS, F.lit(True).alias("reprocessed"))))
+
+
 def append_run_to_history(spark: SparkSession, earlier: DataFrame, run_rows: DataFrame,
                           run_id, store: str) -> DataFrame:
     """Append one run to a history stored partitioned by ``run_id``; return the history.

@@ -49,6 +49,8 @@ def statement(job: str) -> str:
     while lines and lines[0].lstrip().startswith("--"):
         lines.pop(0)  # leading notes; the statement itself follows
     body = "\n".join(lines)
+    if body.startswith("WITH RECURSIVE"):
+        return f"WITH RECURSIVE {ctes},\n{body.removeprefix('WITH RECURSIVE').lstrip()}"
     if body[:4].upper() == "WITH":
         # The job's own views follow the shared ones in the same WITH list.
         return f"WITH {ctes},\n{body[4:].lstrip()}"

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagrun.functions.metrics import custom_ratios
-from flagrun.operators import (boxscore, credits, history, incremental, mapstats, matches,
-                               profiles, reports, strength, timeline)
+from flagrun.operators import (audit, boxscore, credits, history, incremental, mapstats, matches,
+                               people, profiles, reports, strength, timeline)
 from flagrun.operators.possessions import POSSESSION_COLUMNS, MatchAnalysis
 from flagrun.plans import jobs
 from flagrun.session import scratch_path, stage_table
@@ -121,6 +121,21 @@ def player_match_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return mapstats.player_match_timeline(_analysis(spark, folder))
 
 
+def match_comebacks(spark: SparkSession, folder: str) -> DataFrame:
+    """How each accepted match was won: leads, lead changes and the moment it was decided."""
+    return mapstats.match_comebacks(_analysis(spark, folder))
+
+
+def map_heatmap(spark: SparkSession, folder: str) -> DataFrame:
+    """Where on each map players get popped, tile by tile."""
+    return mapstats.map_heatmap(_analysis(spark, folder))
+
+
+def audit_match_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a match's box score and its event log disagree."""
+    return audit.audit_match_logs(_analysis(spark, folder))
+
+
 def advanced_counters(spark: SparkSession, folder: str) -> DataFrame:
     return credits.advanced_counters(_analysis(spark, folder))
 
@@ -204,6 +219,17 @@ def player_strength(spark: SparkSession, folder: str) -> DataFrame:
     return strength.player_strength(_outcomes(spark, folder)).select("player_key", "matches", "rating")
 
 
+def win_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the team with more of a counter wins, for every counter."""
+    return history.win_factors(_outcomes(spark, folder))
+
+
+def person_careers(spark: SparkSession, folder: str) -> DataFrame:
+    """One career per person, for players with several names."""
+    t = Tables(spark, folder)
+    return people.person_careers(_outcomes(spark, folder), t.name_aliases, t.profile_cache)
+
+
 def duplicate_run_matches(spark: SparkSession, folder: str) -> DataFrame:
     return history.duplicate_run_matches(Tables(spark, folder).history_rows)
 
@@ -338,6 +364,12 @@ def career_from_raw_logs(spark: SparkSession, folder: str) -> DataFrame:
     return reports.overall_report(outcomes, Tables(spark, folder).rating_cache)
 
 
+def player_form(spark: SparkSession, folder: str) -> DataFrame:
+    """How each player develops from month to month, from the raw logs of all accepted matches."""
+    a = _analysis(spark, folder)
+    return people.player_form(boxscore.match_player_stats(a), matches.latest_landings(a.t.games))
+
+
 # -- profiles and ratings -----------------------------------------------------------------------
 
 def distinct_players(spark: SparkSession, folder: str) -> DataFrame:
@@ -442,6 +474,12 @@ def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
                        "ndpops", "nrtags", "kf", *credits.COUNTERS, "map_name")
 
 
+def reprocess_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history after its matches were recomputed from their landed logs."""
+    rows = jobs.reprocess_history(spark, Tables(spark, folder), scratch_path(spark, "reprocess"))
+    return rows.drop("run_id")
+
+
 def stream_landed_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming intake of landed match records: each id once, at its first landing."""
     store = scratch_path(spark, "intake")

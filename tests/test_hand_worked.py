@@ -6,6 +6,8 @@ All names, times and positions are made up for the test.
 import pytest
 
 from flagrun.operators import credits
+from flagrun.operators.mapstats import match_comebacks
+from flagrun.operators.people import person_careers
 from flagrun.operators.possessions import MatchAnalysis
 from matchbuilder import tables
 
@@ -106,3 +108,28 @@ def test_third_team_events_are_ignored(spark):
     a, got = counters(spark, events=EVENTS + extra)
     assert a.failures.count() == 0
     assert got["g1"] == {c: 0 for c in credits.COUNTERS}
+
+
+def test_leads_and_the_decisive_capture(spark):
+    """Blue leads, red draws level and passes, both score at one instant, blue wins late."""
+    captures = [(10, "b1"), (20, "r1"), (30, "r2"), (40, "b1"), (40, "r1"), (50, "b2"), (60, "b1"), (70, "b2"), (80, "r1")]
+    events = [row for at, player in captures
+              for row in ((at - 5, "Grab Opponent flag", player), (at, "Capture Opponent flag", player))]
+    row = match_comebacks(MatchAnalysis(tables(spark, JOINS + events, []))).first()
+    assert row.asDict() == dict(match_id=1, red_captures=4, blue_captures=5, red_max_lead=1, blue_max_lead=2,
+                                lead_changes=2, decided_cs=6000)
+
+
+def test_match_without_captures_is_never_decided(spark):
+    row = match_comebacks(MatchAnalysis(tables(spark, JOINS + [(5, "Grab Opponent flag", "b1")], []))).first()
+    assert tuple(row) == (1, 0, 0, 0, 0, 0, None)
+
+
+def test_names_chain_to_one_person(spark):
+    """Made-up names: b and c share a page, c was renamed to d, and d never played."""
+    played = spark.createDataFrame([("B ", True, 8.0), ("c", False, 4.5), ("e", True, 8.0), ("b", True, 1.0)],
+                                   "player string, won boolean, minutes double")
+    aliases = spark.createDataFrame([("c", "D"), ("a", "d")], "player string, new_name string")
+    pages = spark.createDataFrame([("b", "u"), ("C", "u"), ("e", ""), ("a", "")], "player string, url string")
+    got = {tuple(r) for r in person_careers(played, aliases, pages).collect()}
+    assert got == {("b", 2, 3, 2, 2 / 3, 13.5), ("e", 1, 1, 1, 1.0, 8.0)}

@@ -97,3 +97,17 @@ def test_records_without_logs_land_as_added_without_rows(spark, small_dir):
     games = spark.createDataFrame([(77, map_id, 8.0, None, 480, "Red", "Blue", at, at)], SCHEMAS["games"])
     found = jobs.run_outcomes(t, games).first()
     assert (found.match_id, found.outcome, found.reason, found.player_rows) == (77, "added", None, 0)
+
+
+def test_reprocessing_takes_old_rows_away_only_once_new_ones_are_complete(spark, small_dir, monkeypatch):
+    t, store = Tables(spark, small_dir), scratch_path(spark, "reprocess")
+    commit = jobs.publish_record
+    monkeypatch.setattr(jobs, "publish_record", lambda *_, **__: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        jobs.reprocess_history(spark, t, store)
+    monkeypatch.setattr(jobs, "publish_record", commit)
+    before = jobs.corrected_history(t, RunStore(spark, store))
+    assert before.where("reprocessed").isEmpty() and before.count() == t.history_rows.count()
+    once = rows(jobs.reprocess_history(spark, t, store).drop("run_id"))
+    assert any(r[-1] for r in once)
+    assert rows(jobs.reprocess_history(spark, t, store).drop("run_id")) == once
