@@ -1,13 +1,14 @@
 """Find licence notices in documents, wherever they stand in a line or sentence.
 
-Each known notice is laid over the words around every cue, such as "licensed"; only
-wording that close counts.  Where several notices fit equally well, it is the one that
-helps most, as a raw dictionary, to compress the place.
+Around every cue, such as "licensed", the words are compressed with each known notice as
+raw dictionary.  Notices are tried in order of the bytes they save, and the first whose
+wording is close enough is the one.  A licence's name and version must be the same.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 
@@ -17,35 +18,71 @@ from pyspark.sql import DataFrame
 
 from flagrun.llm.words import pieces
 
+#: Licences that come in versions: SPDX name, name in a notice, versions.
+VERSIONED = [
+    ("Apache", "the Apache License, Version", ["1.0", "1.1", "2.0"]),
+    ("GPL", "the GNU General Public License, version", ["1.0", "2.0", "3.0"]),
+    ("LGPL", "the GNU Lesser General Public License, version", ["2.1", "3.0"]),
+    ("AGPL", "the GNU Affero General Public License, version", ["3.0"]),
+    ("MPL", "the Mozilla Public License, version", ["1.0", "1.1", "2.0"]),
+    ("EPL", "the Eclipse Public License, version", ["1.0", "2.0"]),
+    ("BSL", "the Boost Software License, Version", ["1.0"]),
+    *((f"CC-{terms}", f"CC {terms}", ["1.0", "2.0", "2.5", "3.0", "4.0"])
+      for terms in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")),
+]
 #: Public notices by SPDX identifier, as projects put them into their files.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
+    **{f"{name}-{version}": f"Licensed under {title} {version}."
+       for name, title, versions in VERSIONED for version in versions},
+    # The file headers that the GNU licences recommend.
+    **{f"{name}-{version}-or-later":
+       f"This {work} is free software: you can redistribute it and/or modify it under the terms of "
+       f"{title.removesuffix(', version')} as published by the Free Software Foundation, either version {version} "
+       "of the License, or (at your option) any later version."
+       for name, title, versions in VERSIONED if "GNU" in title for version in versions
+       for work in ["library" if "Lesser" in title else "program"]},
+    **{f"{name}-{version}-only":
+       f"you can redistribute it and/or modify it under the terms of {title} {version}."
+       for name, title, versions in VERSIONED if "GNU" in title for version in versions},
     "Apache-2.0-header": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use "
                          "this file except in compliance with the License.",
     "MIT": "Released under the MIT License.",
     "MIT-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
                  "and associated documentation files (the \"Software\"), to deal in the Software without restriction",
+    "ISC": "Released under the ISC License.",
+    "ISC-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                 "fee is hereby granted",
+    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
+    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted "
            "provided that the following conditions are met:",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL-2.0": "This program is free software; you can redistribute it and/or modify it under the terms of the "
-               "GNU General Public License, version 2.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
+    "MPL-2.0-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "proprietary": "All rights reserved.",
 }
+#: Words that tell one licence from another; so does any word with a digit.
+NAMES = {"affero", "apache", "boost", "bsd", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa", "cc", "eclipse",
+         "gnu", "isc", "lesser", "mit", "mozilla"}
 #: Every notice has a word with one of these; a text without any has no notice.
 CUES = ("licen", "copyright", "permission", "redistribut", "reserved")
 #: Share of words that may differ from the notice.
 TOLERANCE = 0.2
 WORD = re.compile(r"\w+(?:[.-]\w+)*")
+VERSION = re.compile(r"v?(\d+(?:\.[1-9]\d*)?)(?:\.0)*")
+
+
+def _plain(word: str) -> str:
+    """Lower-cased; a version without "v" and final zeros."""
+    version = VERSION.fullmatch(word.lower())
+    return version[1] if version else word.lower()
 
 
 def _words(text: str) -> list[str]:
-    return WORD.findall(text.lower())
+    return [_plain(word) for word in WORD.findall(text)]
+
+
+def _names(words: list[str]) -> Counter[str]:
+    """The words that say which licence it is, and which version."""
+    return Counter(w for w in words if w in NAMES or any(c.isdigit() for c in w))
 
 
 def _cues(words: list[str]) -> list[tuple[int, str]]:
@@ -72,44 +109,52 @@ def _follow(words: list[str], own: list[str], most: float) -> tuple[int, int, in
 
 
 class NoticeScanner:
-    """Compares the words around each cue with notices."""
+    """Finds the notice around each cue."""
 
     def __init__(self, notices: dict[str, str]):
         self.alone = zstandard.ZstdCompressor(level=3)
         self.notices = []
         for name, text in notices.items():
             words = _words(text)
-            # A text that names another licence is not this notice, however close the rest is.
-            named = {w for w in words if not w[0].isdigit() and f"-{w}-" in f"-{name.lower()}-"}
-            self.notices.append((name, words, named, _cues(words), zstandard.ZstdCompressor(
+            self.notices.append((name, words, _names(words), _cues(words), zstandard.ZstdCompressor(
                 level=3, dict_data=zstandard.ZstdCompressionDict(
                     " ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))))
         self.reach = max(int(len(words) * (1 + TOLERANCE)) for _, words, *_ in self.notices)
 
-    def compare(self, own: list[str], at: int, cue: str) -> Iterator[tuple[float, int, range, int, int, str, str]]:
-        """Notices that fit around the cue in word ``at``.
+    def ranked(self, own: list[str], at: int, cue: str) -> list[tuple[int, str, list[str], int]]:
+        """(bytes saved, notice, its words, place of the cue in it), most bytes first.
 
-        For each: similarity, bytes saved, the words that no other notice can have, the
-        first word and the end, the notice's name, and the wording that differs.
+        The block compressed is as long as the notice and lies as the cue lies in it.
+        Notices whose names don't all stand near the cue can't be confirmed and are left out.
         """
-        before, after = own[max(0, at - self.reach):at][::-1], own[at + 1:at + 1 + self.reach]
-        for name, words, named, cues, compressor in self.notices:
-            for i in (i for i, other in cues if other == cue):
-                most = TOLERANCE * len(words) - (words[i] != own[at])
-                left = _follow(words[:i][::-1], before, most)
-                right = left and _follow(words[i + 1:], after, most - left[0])
-                if not right:
-                    continue
-                start, end = at - left[1], at + 1 + right[1]
-                found = own[start:end]
-                if not named <= set(found):
-                    continue
-                differ = left[0] + right[0] + (words[i] != own[at])
-                data = " ".join(found).encode()
-                steps = SequenceMatcher(None, words, found, autojunk=False).get_opcodes() if differ else []
-                yield (1 - differ / len(words), len(self.alone.compress(data)) - len(compressor.compress(data)),
-                       range(at - left[2], at + 1 + right[2]), start, end, name, "; ".join(
-                           f"{' '.join(words[a:b])} -> {' '.join(found[c:d])}" for kind, a, b, c, d in steps if kind != "equal"))
+        around = _names(own[max(0, at - self.reach):at + 1 + self.reach])
+        saved = []
+        for name, words, names, cues, compressor in self.notices:
+            if names <= around:
+                for i in (i for i, other in cues if other == cue):
+                    block = " ".join(own[max(0, at - i):at - i + len(words)]).encode()
+                    saved.append((len(self.alone.compress(block)) - len(compressor.compress(block)), name, words, i))
+        return sorted(saved, key=lambda s: (-s[0], -len(s[2]), s[1], s[3]))
+
+    def confirm(self, own: list[str], at: int, words: list[str], i: int) -> tuple[float, range, int, str] | None:
+        """Lay a notice over the words around a cue.
+
+        Returns the similarity, the words that no other notice can have, the first word
+        and the wording that differs; None if too much does, or a name or version.
+        """
+        most = TOLERANCE * len(words) - (words[i] != own[at])
+        left = _follow(words[:i][::-1], own[max(0, at - self.reach):at][::-1], most)
+        right = left and _follow(words[i + 1:], own[at + 1:at + 1 + self.reach], most - left[0])
+        if not right:
+            return None
+        start = at - left[1]
+        found = own[start:at + 1 + right[1]]
+        if _names(found) != _names(words):
+            return None
+        differ = left[0] + right[0] + (words[i] != own[at])
+        steps = SequenceMatcher(None, words, found, autojunk=False).get_opcodes() if differ else []
+        return (1 - differ / len(words), range(at - left[2], at + 1 + right[2]), start, "; ".join(
+            f"{' '.join(words[a:b])} -> {' '.join(found[c:d])}" for kind, a, b, c, d in steps if kind != "equal"))
 
     def scan(self, text: str) -> list[tuple[int, str, float, str]]:
         """(first character, notice, similarity, wording differences), one row per place."""
@@ -117,10 +162,16 @@ class NoticeScanner:
         if not any(cue in lowered for cue in CUES):
             return []
         places = list(WORD.finditer(text))
-        own = [place[0].lower() for place in places]
-        hits = [hit for at, cue in _cues(own) for hit in self.compare(own, at, cue)]
+        own = [_plain(place[0]) for place in places]
+        hits = []
+        for at, cue in _cues(own):
+            confirmed = ((saved, name, self.confirm(own, at, words, i))
+                         for saved, name, words, i in self.ranked(own, at, cue))
+            hits += [next((hit for hit in confirmed if hit[2]), None)]
         found, taken = [], set()
-        for similarity, _, core, start, _, name, differences in sorted(hits, key=lambda hit: (-hit[0], -hit[1], hit[3])):
+        # Of notices that overlap, the one that saves most.
+        for _, name, (similarity, core, start, differences) in sorted(
+                filter(None, hits), key=lambda hit: (-hit[0], -hit[2][0], hit[2][2])):
             if taken.isdisjoint(core):
                 taken.update(core)
                 found.append((places[start].start(), name, similarity, differences))

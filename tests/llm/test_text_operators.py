@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -158,6 +158,39 @@ def test_notices_within_a_line(text, expected):
     assert [(start, name, differences) for start, name, _, differences in found] == expected
 
 
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {}General "
+              "Public License as published by\nthe Free Software Foundation, either version {} of the License, or\n"
+              "(at your option) any later version.")
+
+
+@pytest.mark.parametrize(("text", "expected"), [
+    (GNU_HEADER.format("", 3), "GPL-3.0-or-later"),
+    (GNU_HEADER.format("", 2).replace("software:", "software;"), "GPL-2.0-or-later"),
+    (GNU_HEADER.format("Affero ", 3), "AGPL-3.0-or-later"),
+    (GNU_HEADER.format("Lesser ", "2.1"), "LGPL-2.1-or-later"),
+    ("It is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3.", "GPL-3.0"),
+    ("Licensed under the GNU General Public License v3.0", "GPL-3.0"),
+    ("Licensed under the GNU Affero General Public License, version 3", "AGPL-3.0"),
+    ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
+    ("Licensed under the Apache License 2.0", "Apache-2.0"),
+    ("Licensed under the Apache License, Version 7", None),
+    ("Licensed under CC BY 3.0.", "CC-BY-3.0"),
+    ("Licensed under CC BY-NC-SA 4.0.", "CC-BY-NC-SA-4.0"),
+    ("Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby "
+     "granted, provided that the above", "ISC-grant"),
+])
+def test_name_and_version_decide(text, expected):
+    found = licenses.NoticeScanner(licenses.NOTICES).scan(f"Some words before. {text} Some words after.")
+    assert [name for _, name, *_ in found] == ([expected] if expected else [])
+
+
+def test_every_notice_is_found_as_itself():
+    scanner = licenses.NoticeScanner(licenses.NOTICES)
+    for name, notice in licenses.NOTICES.items():
+        assert [(n, s) for _, n, s, _ in scanner.scan(f"Words before. {notice} Words after.")] == [(name, 1.0)]
+
+
 def test_notices_within_long_lines():
     scanner, grant = licenses.NoticeScanner(licenses.NOTICES), licenses.NOTICES["MIT-grant"]
     for before in ("Copyright (c) 2020 Example Inc. ", "word " * 500):
@@ -180,6 +213,37 @@ def test_benchmark_matches(spark, odd_docs, no_docs):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def shingle_similarity(one, other):
+    width = min(5, len(other))
+    a, b = (Counter(tuple(w[i:i + width]) for i in range(max(len(w) - width + 1, 1))) for w in (one, other))
+    return (a & b).total() / (a | b).total()
+
+
+def test_benchmark_matches_equal_a_comparison_of_all_windows(spark):
+    """Invented items of 12 to 90 words in texts that change, drop, repeat and reorder their parts."""
+    rng = np.random.default_rng(3)
+    items = [[f"v{w}" for w in rng.integers(0, 400, size)] for size in rng.integers(12, 90, 30)]
+    texts = []
+    for i in range(240):
+        words = list(items[i % 30])
+        cut = int(rng.integers(1, len(words)))
+        if i % 3 == 0:
+            words = words[cut:] + words[:cut]
+        for _ in range(i % 4):
+            words[int(rng.integers(len(words)))] = "other"
+        if i % 5 == 0:
+            del words[cut - 1]
+        texts.append([*items[(i * 7) % 30][:i % 9], *words, *(f"x{w}" for w in range(i % 50))])
+    expected = {(t, i) for t, text in enumerate(texts) for i, item in enumerate(items)
+                if any(shingle_similarity(text[at:at + len(item)], item) >= 0.8
+                       for at in range(max(len(text) - len(item), 0) + 1))}
+    docs, benchmark = (spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(rows)], f"{key} long, text string")
+                       for key, rows in (("doc_id", texts), ("item_id", items)))
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_matches(docs, benchmark).collect()}
+    assert found == expected and 60 < len(expected) < 240
+    assert any(doc_id % 3 == 0 for doc_id, _ in expected)
+
+
 def test_quality_sample_finds_held_out_bad_documents(spark, small_dir):
     """Half of the labels are learned from, the other half judged."""
     folder = small_dir.replace("sf0.001", "sf0.1")
