@@ -2,6 +2,7 @@
 
 import json
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -25,6 +26,14 @@ def test_match_csv_round_trip(spark, small_dir):
     assert sorted(back.collect()) == sorted(stats.collect())
 
 
+def test_match_files_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "FILES_PER_TASK", 10)
+    out = tempfile.mkdtemp(prefix="match-files-") + "/matches"
+    sinks.write_match_csvs(spark.range(60).selectExpr("id AS match_id", "1 AS slot"), out)
+    written = [p.name.split("-")[1] for p in Path(out).glob("match_id=*/part-*.csv")]
+    assert len(written) == 60 and len(set(written)) > 3
+
+
 def test_json_table_round_trip_and_absent_path(spark):
     df = spark.createDataFrame([("a", "u"), ("b", "")], SCHEMAS["profile_cache"])
     out = scratch() + "/profiles"
