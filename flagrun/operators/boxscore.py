@@ -18,8 +18,8 @@ BOX_COLUMNS = ["player", "team", "minutes", *BOX_COUNTERS, "support"]
 def _eligible_roster(analysis: MatchAnalysis) -> DataFrame:
     """Distinct roster rows of eligible matches, clustered by match id."""
     ids = analysis.context.select("match_id")
-    return (analysis.t.roster.repartition("match_id").dropDuplicates()
-            .join(ids, "match_id", "left_semi"))
+    return (analysis.by_match(analysis.t.roster).dropDuplicates()
+            .join(ids.hint("shuffle_hash"), "match_id", "left_semi"))
 
 
 def _box_columns(rows: DataFrame, *extra: str) -> DataFrame:

@@ -30,7 +30,7 @@ def _plays(analysis: MatchAnalysis, with_joins: bool) -> DataFrame:
     order, so joined players need no second evaluation of the analysis.
     """
     r = analysis.rules
-    p = analysis.paired.where(F.col("reason").isNull())
+    p = analysis.paired.where(F.col("n").isNotNull() & F.col("reason").isNull())
     if not with_joins:
         p = p.where(~F.col("is_join"))
     by_side = Window.partitionBy("match_id", "side").orderBy("n")

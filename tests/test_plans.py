@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from flagrun.operators import boxscore
+from flagrun.operators import boxscore, possessions
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.plans import queries
 from flagrun.sources.tables import Tables
@@ -43,3 +43,13 @@ def test_batch_range_reaches_the_scans(spark, small_dir):
               and "LessThanOrEqual(match_id,400000200)" in p]
     # games, flag_log and splat_log all skip row groups outside the batch.
     assert len(ranged) >= 3
+
+
+def test_large_logs_get_partitions_by_their_size(spark, small_dir, monkeypatch):
+    few = boxscore.match_player_stats(MatchAnalysis(Tables(spark, small_dir)))
+    monkeypatch.setattr(possessions, "PARTITION_BYTES", 2000)
+    many = boxscore.match_player_stats(MatchAnalysis(Tables(spark, small_dir)))
+    dealt = re.findall(r"hashpartitioning\(match_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_text(many))
+    # The logs and the roster go to the same partitions, and nothing shuffles them again.
+    assert len(dealt) == 2 and len(set(dealt)) == 1 and int(dealt[0]) >= 32
+    assert sorted(many.collect(), key=str) == sorted(few.collect(), key=str)
