@@ -29,6 +29,12 @@ def test_logs_are_shuffled_once_and_never_paired_up(spark, small_dir):
     assert "BroadcastNestedLoopJoin" not in text
 
 
+def test_map_possessions_read_the_logs_once(spark, small_dir):
+    text = plan_text(queries.possessions_by_map(spark, small_dir))
+    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(\w+)\.parquet\]", text)
+    assert scans.count("flag_log") == scans.count("splat_log") == 1
+
+
 def test_history_reports_scan_history_once(spark, small_dir):
     text = plan_text(queries.overall_player_report(spark, small_dir))
     scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(\w+)\.parquet\]", text)
