@@ -59,3 +59,9 @@ def test_large_logs_get_partitions_by_their_size(spark, small_dir, monkeypatch):
     # The logs and the roster go to the same partitions, and nothing shuffles them again.
     assert len(dealt) == 2 and len(set(dealt)) == 1 and int(dealt[0]) >= 32
     assert sorted(many.collect(), key=str) == sorted(few.collect(), key=str)
+
+
+def test_one_sort_serves_the_pops_and_the_ends_of_a_side(spark, small_dir):
+    text = plan_text(MatchAnalysis(Tables(spark, small_dir)).frame)
+    sorts = re.findall(r"Arguments: \[match_id#\d+L ASC NULLS FIRST, side#\d+ ASC[^\]]*\], false", text)
+    assert len(sorts) == 1
