@@ -61,6 +61,15 @@ def test_large_logs_get_partitions_by_their_size(spark, small_dir, monkeypatch):
     assert sorted(many.collect(), key=str) == sorted(few.collect(), key=str)
 
 
+def test_event_lists_are_dealt_out_in_smaller_parts(spark, small_dir, monkeypatch):
+    whole = sorted(queries.bad_clock_matches(spark, small_dir).collect())
+    monkeypatch.setattr(possessions, "LIST_BYTES", 2000)
+    many = queries.bad_clock_matches(spark, small_dir)
+    dealt = re.findall(r"hashpartitioning\(match_id#\d+L, (\d+)\), REPARTITION_BY_NUM", plan_text(many))
+    assert len(dealt) == 2 and len(set(dealt)) == 1 and int(dealt[0]) >= 32
+    assert sorted(many.collect()) == whole
+
+
 def test_one_sort_serves_the_pops_and_the_ends_of_a_side(spark, small_dir):
     text = plan_text(MatchAnalysis(Tables(spark, small_dir)).frame)
     sorts = re.findall(r"Arguments: \[match_id#\d+L ASC NULLS FIRST, side#\d+ ASC[^\]]*\], false", text)
