@@ -71,7 +71,7 @@ def full_box_score(analysis: MatchAnalysis) -> DataFrame:
     return add_ratios(box, BOX_RATIOS, rounded=True)
 
 
-def match_player_stats(analysis: MatchAnalysis) -> DataFrame:
+def match_player_stats(analysis: MatchAnalysis, counters: DataFrame | None = None) -> DataFrame:
     """The per-match statistics: box score joined with the possession counters.
 
     Joined on match and exact name, so a name on two slots gets the same
@@ -82,8 +82,10 @@ def match_player_stats(analysis: MatchAnalysis) -> DataFrame:
     the roster takes its team from them instead of from a second pass over the
     join events.  Roster rows that find no counters still count towards the
     match-wide power-ups and hold-against sums, and are dropped only after them.
+    ``counters`` are those of an earlier pass, as :func:`counters_with_teams` gives them.
     """
-    adv = counters_with_teams(analysis).withColumnRenamed("last_team", "team")
+    adv = counters_with_teams(analysis) if counters is None else analysis.by_match(counters)
+    adv = adv.withColumnRenamed("last_team", "team")
     rows = attach_by_key(_eligible_roster(analysis), adv, ["match_id", "player"],
                          ["team", *COUNTERS], how="mark")
     box = with_residuals(with_match_context(_box_columns(rows, *COUNTERS, "matched")))

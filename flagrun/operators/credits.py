@@ -19,8 +19,8 @@ COUNTERS = ["long_holds", "flaccids", "handoffs", "good_handoffs", "captures_off
             "quick_returns", "key_returns", "returns_in_base"]
 
 
-def _plays(analysis: MatchAnalysis, with_joins: bool) -> DataFrame:
-    """Credited plays ``(match_id, player, counter, join_order)`` of accepted matches.
+def _plays(analysis: MatchAnalysis, with_joins: bool, with_rejected: bool = False) -> DataFrame:
+    """Credited plays ``(match_id, player, counter, join_order, reason)`` of accepted matches.
 
     One pass over the paired frame: a lag over each side's possessions gives the
     handoff rules, and a running window over each team's captures and returns
@@ -28,9 +28,13 @@ def _plays(analysis: MatchAnalysis, with_joins: bool) -> DataFrame:
     return at or before each capture.  Each possession then emits its credits;
     with ``with_joins`` each team join also emits a ``joined`` row carrying its
     order, so joined players need no second evaluation of the analysis.
+    ``with_rejected`` keeps the plays of rejected matches, with the reason, and adds a
+    row without a name for matches in which nobody may have joined.
     """
     r = analysis.rules
-    p = analysis.paired.where(F.col("n").isNotNull() & F.col("reason").isNull())
+    p = analysis.paired
+    if not with_rejected:
+        p = p.where(F.col("n").isNotNull() & F.col("reason").isNull())
     if not with_joins:
         p = p.where(~F.col("is_join"))
     by_side = Window.partitionBy("match_id", "side").orderBy("n")
@@ -73,14 +77,19 @@ def _plays(analysis: MatchAnalysis, with_joins: bool) -> DataFrame:
     if with_joins:
         plays.append(F.struct(F.lit("joined").alias("counter"), F.col("joiner").alias("player"),
                               F.col("join_order")))
-    return (p.select("match_id", F.explode(F.array(*plays)).alias("c"))
-            .select("match_id", "c.player", "c.counter", "c.join_order")
-            .where(F.col("player").isNotNull()))
+    named = F.col("player").isNotNull()
+    if with_rejected:
+        plays.append(F.struct(F.when(F.col("n").isNull(), "unnamed").alias("counter"),
+                              F.lit(None).cast("string").alias("player"), no_order.alias("join_order")))
+        named = named | (F.col("counter") == "unnamed")
+    return (p.select("match_id", "reason", F.explode(F.array(*plays)).alias("c"))
+            .select("match_id", "c.player", "c.counter", "c.join_order", "reason")
+            .where(named))
 
 
 def credits(analysis: MatchAnalysis) -> DataFrame:
     """One row per credited play: ``(match_id, player, counter)``."""
-    return _plays(analysis, with_joins=False).drop("join_order")
+    return _plays(analysis, with_joins=False).select("match_id", "player", "counter")
 
 
 def counter_table(analysis: MatchAnalysis, counter: str) -> DataFrame:
@@ -97,16 +106,28 @@ def counters_with_teams(analysis: MatchAnalysis) -> DataFrame:
     Joins and credits come out of one pass and meet in one aggregate per
     (match, player); credits to names that never joined are dropped.
     """
-    counts = [F.count_if(F.col("counter") == c).cast("bigint").alias(c) for c in COUNTERS]
-    return (_plays(analysis, with_joins=True)
-            .groupBy("match_id", "player")
-            .agg(F.min("join_order").team.alias("first_team"),
-                 F.max("join_order").team.alias("last_team"),
-                 F.count_if(F.col("counter") == "joined").alias("_joins"), *counts)
-            .where(F.col("_joins") > 0)
+    return (_per_player(_plays(analysis, with_joins=True)).where(F.col("_joins") > 0)
             .select("match_id", "player", "first_team", "last_team", *COUNTERS))
 
 
+def _per_player(plays: DataFrame, *more) -> DataFrame:
+    counts = [F.count_if(F.col("counter") == c).cast("bigint").alias(c) for c in COUNTERS]
+    return plays.groupBy("match_id", "player").agg(
+        F.min("join_order").team.alias("first_team"), F.max("join_order").team.alias("last_team"),
+        F.count_if(F.col("counter") == "joined").alias("_joins"), *more, *counts)
+
+
+def judged_players(analysis: MatchAnalysis) -> DataFrame:
+    """:func:`counters_with_teams` of accepted and rejected matches, with the match's failure ``reason``.
+
+    Every match with a row in its logs is there, if need be with a row that has no name.
+    One pass over the logs so tells both what becomes of a match and what its players did.
+    """
+    return (_per_player(_plays(analysis, with_joins=True, with_rejected=True), F.max("reason").alias("reason"))
+            .where((F.col("_joins") > 0) | F.col("player").isNull())
+            .select("match_id", "player", "reason", "first_team", "last_team", *COUNTERS))
+
+
 def advanced_counters(analysis: MatchAnalysis) -> DataFrame:
     """The eight counters for every joined player of each accepted match, zero by default."""
     return counters_with_teams(analysis).select(

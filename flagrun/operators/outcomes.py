@@ -26,15 +26,15 @@ def classified(tables: Tables, games: DataFrame, history: DataFrame,
             .drop("_has_grid", "_held"))
 
 
-def _judged(analysis: MatchAnalysis) -> DataFrame:
-    """Per match of the analysis: why it failed, or how many roster slots have a joined name.
+def _joined_names(analysis: MatchAnalysis) -> DataFrame:
+    """One row per match and joined name, and one without a name, with the match's failure reason."""
+    return (analysis.frame
+            .groupBy("match_id", F.when(F.col("cls") == JOIN, F.col("player")).alias("player"))
+            .agg(F.max("reason").alias("reason")))
 
-    The timeline is analysed once: its rows shrink to one per match and joined name,
-    which carry the match's failure reason and meet the roster.
-    """
-    names = (analysis.frame
-             .groupBy("match_id", F.when(F.col("cls") == JOIN, F.col("player")).alias("player"))
-             .agg(F.max("reason").alias("reason")))
+
+def _judged(analysis: MatchAnalysis, names: DataFrame) -> DataFrame:
+    """Per match of the analysis: why it failed, or how many roster slots have a joined name."""
     slots = (analysis.t.roster.select("match_id", "slot", "player").distinct()
              .groupBy("match_id", "player").agg(F.count(F.lit(1)).alias("slots")))
     per_match = (names.join(slots, ["match_id", "player"], "left").groupBy("match_id")
@@ -55,8 +55,22 @@ def match_outcomes(tables: Tables, games: DataFrame, history: DataFrame,
     slots of an added match whose name joined a team; it is 0 while its logs are missing.
     """
     landed = stage_table(classified(tables, games, history, rules), "landed-matches")
-    todo = landed.where(F.col("eligible") & ~F.col("known"))
-    judged = _judged(MatchAnalysis(tables, rules, games=todo))
+    analysis = MatchAnalysis(tables, rules, games=unjudged(landed))
+    return judged_outcomes(landed, analysis, _joined_names(analysis))
+
+
+def unjudged(landed: DataFrame) -> DataFrame:
+    """The :func:`classified` matches whose outcome depends on their logs."""
+    return landed.where(F.col("eligible") & ~F.col("known"))
+
+
+def judged_outcomes(landed: DataFrame, analysis: MatchAnalysis, names: DataFrame) -> DataFrame:
+    """:func:`match_outcomes` of :func:`classified` matches, from the names that joined them.
+
+    ``names`` has the failure reason of each match of the analysis with every name, or
+    with none where nobody joined.
+    """
+    judged = _judged(analysis, names)
     outcome = (F.when(~F.col("eligible"), "skipped").when(F.col("known"), "known")
                .when(F.col("reason").isNotNull(), "failed").otherwise("added"))
     return (landed.join(judged, "match_id", "left").withColumn("outcome", outcome)

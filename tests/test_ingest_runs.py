@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flagrun.operators.incremental import id_ranges
+from flagrun.operators.possessions import MatchAnalysis
 from flagrun.plans import jobs
 from flagrun.session import scratch_path
 from flagrun.sources.runs import RunStore
@@ -111,3 +112,15 @@ def test_reprocessing_takes_old_rows_away_only_once_new_ones_are_complete(spark,
     once = rows(jobs.reprocess_history(spark, t, store).drop("run_id"))
     assert any(r[-1] for r in once)
     assert rows(jobs.reprocess_history(spark, t, store).drop("run_id")) == once
+
+
+def test_a_run_reads_the_logs_once(spark, small_dir, monkeypatch):
+    passes, frame = [], MatchAnalysis.frame.func
+
+    def counted(analysis):
+        passes.append(analysis)
+        return frame(analysis)
+
+    monkeypatch.setattr(MatchAnalysis, "frame", property(counted))
+    added = jobs.backfill_history(spark, Tables(spark, small_dir), scratch_path(spark, "one-pass"))
+    assert not added.isEmpty() and len(passes) == 1
