@@ -7,7 +7,8 @@ import re
 from flagrun.operators import boxscore, possessions
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.plans import queries
-from flagrun.sources.tables import Tables
+from flagrun.sources import tables
+from flagrun.sources.tables import Tables, read_table
 
 
 def plan_text(df) -> str:
@@ -74,3 +75,12 @@ def test_one_sort_serves_the_pops_and_the_ends_of_a_side(spark, small_dir):
     text = plan_text(MatchAnalysis(Tables(spark, small_dir)).frame)
     sorts = re.findall(r"Arguments: \[match_id#\d+L ASC NULLS FIRST, side#\d+ ASC[^\]]*\], false", text)
     assert len(sorts) == 1
+
+
+def test_logs_are_read_in_small_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(tables, "LOG_SPLIT_BYTES", 4000)
+    for name in tables.LOGS:
+        log = getattr(Tables(spark, small_dir), name)
+        assert log.rdd.getNumPartitions() > read_table(spark, small_dir, name).rdd.getNumPartitions()
+        assert log._jdf.sparkSession().equals(spark._jsparkSession)
+        assert plan_text(log).count("Location:") == 1
