@@ -90,6 +90,10 @@ def test_one_late_match_does_not_widen_the_read(spark):
     assert id_ranges(ids.where("match_id < 0")) == []
 
 
+def test_ids_without_wide_gaps_are_one_range(spark):
+    assert id_ranges(spark.range(10, 5000, 3).withColumnRenamed("id", "match_id")) == [(10, 4999)]
+
+
 def test_records_without_logs_land_as_added_without_rows(spark, small_dir):
     t = Tables(spark, small_dir)
     # An invented match on a complete map, of which nothing but the record has landed.
