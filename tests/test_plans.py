@@ -84,3 +84,7 @@ def test_logs_are_read_in_small_tasks(spark, small_dir, monkeypatch):
         assert log.rdd.getNumPartitions() > read_table(spark, small_dir, name).rdd.getNumPartitions()
         assert log._jdf.sparkSession().equals(spark._jsparkSession)
         assert plan_text(log).count("Location:") == 1
+
+
+def test_flag_events_find_their_teams_without_a_sort(spark, small_dir):
+    assert "Window" not in plan_text(MatchAnalysis(Tables(spark, small_dir)).events)
