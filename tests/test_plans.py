@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from flagrun.operators import boxscore, possessions
+from flagrun.operators import boxscore, possessions, timeline
 from flagrun.operators.possessions import MatchAnalysis
 from flagrun.plans import queries
 from flagrun.sources import tables
@@ -88,3 +88,11 @@ def test_logs_are_read_in_small_tasks(spark, small_dir, monkeypatch):
 
 def test_flag_events_find_their_teams_without_a_sort(spark, small_dir):
     assert "Window" not in plan_text(MatchAnalysis(Tables(spark, small_dir)).events)
+
+
+def test_only_rows_with_a_bad_clock_are_dealt_out(spark, small_dir):
+    a = MatchAnalysis(Tables(spark, small_dir))
+    text = plan_text(timeline.bad_clock_matches(a.events, a.splats))
+    conditions = re.findall(r"Condition : .*RLIKE", text)
+    scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(?:flag|splat)_log\.parquet\]", text)
+    assert len(conditions) == len(scans) == 2
