@@ -96,3 +96,8 @@ def test_only_rows_with_a_bad_clock_are_dealt_out(spark, small_dir):
     conditions = re.findall(r"Condition : .*RLIKE", text)
     scans = re.findall(r"Location: InMemoryFileIndex \[[^\]]*/(?:flag|splat)_log\.parquet\]", text)
     assert len(conditions) == len(scans) == 2
+
+
+def test_copies_of_log_rows_need_no_table_of_all_rows(spark, small_dir):
+    text = plan_text(MatchAnalysis(Tables(spark, small_dir)).frame)
+    assert not re.findall(r"Keys \[\d+\]: .*clock#", text)
